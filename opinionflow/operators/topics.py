@@ -56,15 +56,15 @@ def wrapped_posts(log: DataFrame) -> DataFrame:
                     "partition", "offset", "record_ts"))
 
 
-def first_arrivals(posts: DataFrame) -> DataFrame:
-    """One row per id: the fields of its earliest arrival.
+def first_arrivals(posts: DataFrame, order: list[str] = ARRIVAL) -> DataFrame:
+    """One row per id: the fields of its earliest arrival by ``order``.
 
     ``min_by`` over the arrival key is a partial aggregate: every task keeps
     only its earliest copy of each id before the shuffle, so a hot id costs
     one row per task, not all its copies in one task.
     """
     carry = [c for c in posts.columns if c != "id"]
-    pick = F.min_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in ARRIVAL]))
+    pick = F.min_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in order]))
     return posts.groupBy("id").agg(pick.alias("_f")).select("id", "_f.*")
 
 
@@ -184,3 +184,23 @@ def timestamp_audit(log: DataFrame, store: DataFrame) -> DataFrame:
         F.count(F.when(F.col("ts").isNull(), 1)).alias("n_missing"),
         F.count(F.when(F.col("ts").isNotNull() & parse_post_time(F.col("ts")).isNull(), 1))
         .alias("n_bad"))
+
+
+def envelope_records(raw: DataFrame) -> DataFrame:
+    """Relay raw-topic records into wrapped-topic records.
+
+    Every record with a value is forwarded, valid JSON or not: the payload
+    decoded as UTF-8 (bad bytes as U+FFFD) becomes the string ``message`` of
+    an envelope. Key, partition and offset are kept, so order within a
+    partition is preserved. Tombstones are skipped.
+    """
+    message = R.decode_utf8(F.col("value"))
+    return raw.where(F.col("value").isNotNull()).select(
+        "key", F.encode(R.wrap_envelope(message), "UTF-8").alias("value"),
+        F.lit(WRAPPED_TOPIC).alias("topic"), "partition", "offset", "timestamp")
+
+
+def envelope_message(wrapped: DataFrame) -> DataFrame:
+    """``partition, offset, message`` read back from relayed envelopes."""
+    env = F.from_json(R.payload_text(F.col("value")), "message string")
+    return wrapped.select("partition", "offset", env["message"].alias("message"))

@@ -89,3 +89,37 @@ def tag_sentiment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select(F.to_date("received_at").alias("day"), F.explode("tags").alias("tag"),
                        "prediction"))
     return per_tag.groupBy("day", "tag", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
+def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      model_path: str | None = None) -> DataFrame:
+    """The whole flow in one batch job, ending with the share panel.
+
+    Feed lines become raw-topic posts (``raw/``), are relayed into envelopes
+    (``wrapped/``), unwrapped and parsed; the first post of each id in line
+    order is scored with the saved classifier and stored if its id is new
+    (``store/``, started from ``scored_docs``). Rejects of every hop land in
+    ``rejects/<hop>/``. Returns ``prediction, n_posts, pct`` over the store.
+    """
+    from opinionflow.operators import reports as RP
+    from opinionflow.operators import topics as TP
+    from opinionflow.plans.common import sentiment_model
+    from opinionflow.sources.store import as_documents, document_store
+    from opinionflow.sources.topic import read_log
+
+    out = output_dir(spark, out_dir, "feed_to_dashboard")
+    classified = FD.classify_lines(_lines(spark, tables_dir))
+    FD.line_rejects(classified).write.mode("overwrite").parquet(join_path(out, "rejects", "feed"))
+    append_log(raw_topic_records(FD.ingest_rows(classified)), join_path(out, "raw"))
+    append_log(TP.envelope_records(read_log(spark, join_path(out, "raw"))), join_path(out, "wrapped"))
+    wrapped = read_log(spark, join_path(out, "wrapped"))
+    checked = TP.validate_wrapped(wrapped)
+    (checked.where(F.col("status") != "ok").select("partition", "offset", "value", "status")
+     .write.mode("overwrite").parquet(join_path(out, "rejects", "wrapped")))
+    first = TP.first_arrivals(TP.wrapped_posts(wrapped), ["partition", "offset"])
+    model = sentiment_model(spark, tables_dir, model_path)
+    store = document_store(spark, join_path(out, "store"))
+    store.adopt(table(spark, tables_dir, "scored_docs"))
+    docs = as_documents(M.score(model, first.select("id", "text", "timestamp")))
+    store.insert_if_absent(docs, store.next_batch())
+    return RP.share(RP.flatten(store.read()))

@@ -11,7 +11,7 @@ from opinionflow.operators import topics as TP
 from opinionflow.plans.common import output_dir, table
 from opinionflow.schemas import POST, WRAPPED_TOPIC
 from opinionflow.session import join_path
-from opinionflow.sources.store import DocumentStore, as_documents, flat_store
+from opinionflow.sources.store import as_documents, document_store, flat_store
 
 # Instant used by the lag and follow jobs when none is given: the middle of
 # the landed month.
@@ -76,12 +76,12 @@ def store_insert_if_absent(spark: SparkSession, tables_dir: str, out_dir: str |
     never change. Returns the merged store ``id, tweet, prediction, timestamp``.
     """
     out = output_dir(spark, out_dir, "store_insert_if_absent")
-    store = DocumentStore(spark, join_path(out, "store"))
+    store = document_store(spark, join_path(out, "store"))
     store.adopt(table(spark, tables_dir, "scored_docs"))
     first = TP.first_arrivals(TP.wrapped_posts(_log(spark, tables_dir)))
     scored = M.weights_margin(first, ["id"], "text", M.rule_weights(spark))
     new = as_documents(first.join(scored, "id"))
-    store.insert_if_absent(new).unpersist()
+    store.insert_if_absent(new, store.next_batch())
     return flat_store(store.read())
 
 
