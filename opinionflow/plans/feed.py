@@ -123,3 +123,34 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
     docs = as_documents(M.score(model, first.select("id", "text", "timestamp")))
     store.insert_if_absent(docs, store.next_batch())
     return RP.share(RP.flatten(store.read()))
+
+
+# Reference SQL (DuckDB, tables as views) for the feed jobs.
+
+FEED_LINE_VALIDATE_SQL = """
+WITH lines AS (SELECT DISTINCT line_no, line FROM feed_lines)
+SELECT line_no,
+       CASE WHEN regexp_full_match(line, '\\s*') THEN 'keepalive'
+            WHEN NOT json_valid(line) OR json_type(line) <> 'OBJECT' THEN 'bad_json'
+            WHEN json_type(json_extract(line, '$.data')) IS DISTINCT FROM 'OBJECT' THEN 'no_data'
+            WHEN json_extract(line, '$.data.id') IS NULL OR json_type(json_extract(line, '$.data.id')) = 'NULL'
+                 THEN 'no_id'
+            WHEN json_extract(line, '$.data.text') IS NULL
+                 OR json_type(json_extract(line, '$.data.text')) = 'NULL' THEN 'no_text'
+            ELSE 'ok' END AS status
+FROM lines
+"""
+
+KEYWORD_RULE_VALIDATE_SQL = """
+WITH w AS (
+  SELECT rule_id, rule_set,
+         list_sort(list_distinct(list_transform(regexp_extract_all(value, '[\\pL\\pN]+'), lambda x: lower(x))))
+           AS words
+  FROM match_rules
+)
+SELECT rule_id, rule_set, words,
+       CASE WHEN len(words) = 0 THEN 'no_words'
+            WHEN rule_id > min(rule_id) OVER (PARTITION BY rule_set, words) THEN 'repeat'
+            ELSE 'ok' END AS status
+FROM w
+"""

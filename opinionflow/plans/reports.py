@@ -74,3 +74,69 @@ def scored_doc_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = output_dir(spark, out_dir, "scored_doc_export")
     docs.write.mode("errorifexists").parquet(join_path(out, "documents"))
     return docs
+
+
+# Reference SQL (DuckDB, tables as views) for the store reports. Post time:
+# the zone-less string when it has the shape yyyy-MM-dd[T ]HH:mm[:ss[.f]].
+_DOCS_SQL = """
+docs AS (
+  SELECT id, doc.tweet AS tweet, doc.prediction AS prediction,
+         CASE WHEN regexp_full_match(doc.timestamp, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?')
+              THEN try_cast(replace(doc.timestamp, 'T', ' ') AS TIMESTAMP) END AS post_time
+  FROM scored_docs
+)"""
+
+SENTIMENT_SHARE_REPORT_SQL = """
+WITH """ + _DOCS_SQL + """
+SELECT prediction, count(DISTINCT id) AS n_posts,
+       100.0 * count(DISTINCT id) / sum(count(DISTINCT id)) OVER () AS pct
+FROM docs GROUP BY prediction
+"""
+
+SENTIMENT_TIMELINE_REPORT_SQL = """
+WITH """ + _DOCS_SQL + """
+SELECT make_timestamp(CAST(floor(epoch_us(post_time) / 3600000000) AS BIGINT) * 3600000000) AS bucket_start,
+       prediction, count(*) AS n
+FROM docs WHERE post_time IS NOT NULL GROUP BY ALL
+"""
+
+PREDICTION_HISTOGRAM_SQL = """
+SELECT CAST(floor(doc.prediction / 1.0) * 1.0 AS DOUBLE) AS bucket, count(*) AS n
+FROM scored_docs GROUP BY ALL
+"""
+
+SENTIMENT_SHARE_BY_BUCKET_SQL = """
+WITH """ + _DOCS_SQL + """,
+counts AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(post_time) / 86400000000) AS BIGINT) * 86400000000) AS bucket_start,
+         prediction, count(*) AS n
+  FROM docs WHERE post_time IS NOT NULL GROUP BY ALL
+)
+SELECT bucket_start, prediction, n, 100.0 * n / sum(n) OVER (PARTITION BY bucket_start) AS pct FROM counts
+"""
+
+AUTO_INTERVAL_TIMELINE_SQL = """
+WITH """ + _DOCS_SQL + """,
+timed AS (SELECT * FROM docs WHERE post_time IS NOT NULL),
+span AS (SELECT (epoch_us(max(post_time)) - epoch_us(min(post_time))) / 1e6 AS s FROM timed),
+width AS (
+  SELECT CAST(coalesce(min(w) FILTER (WHERE (SELECT s FROM span) / w <= 100), 31536000) AS BIGINT) AS w
+  FROM unnest([1, 5, 10, 30, 60, 300, 600, 1800, 3600, 10800, 43200, 86400, 604800, 2592000,
+               31536000]) AS t(w)
+)
+SELECT CAST((SELECT w FROM width) AS BIGINT) AS width_s,
+       make_timestamp(CAST(floor(epoch_us(post_time) / ((SELECT w FROM width) * 1000000)) AS BIGINT)
+                      * (SELECT w FROM width) * 1000000) AS bucket_start,
+       prediction, count(*) AS n
+FROM timed GROUP BY ALL
+"""
+
+TOKENIZE_POSTS_SQL = """
+SELECT id,
+       CASE WHEN doc.tweet IS NULL THEN NULL
+            WHEN rtrim(lower(doc.tweet), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = ''
+                 AND doc.tweet <> '' THEN []
+            ELSE string_split_regex(rtrim(lower(doc.tweet), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                    '[ \\t\\n\\x0B\\f\\r]') END AS tokens
+FROM scored_docs
+"""

@@ -85,17 +85,126 @@ def store_insert_if_absent(spark: SparkSession, tables_dir: str, out_dir: str |
     return flat_store(store.read())
 
 
-def strict_envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the wrapped topic strictly, failing on the first invalid record.
+def strict_posts(wrapped: DataFrame) -> DataFrame:
+    """Parse envelopes and inner posts in FAILFAST mode.
 
-    Both the envelope and the inner post are parsed in FAILFAST mode, so a
-    record that is not valid JSON stops the job with the parser's error.
-    Returns ``partition, offset, id, text, timestamp`` when every record
-    parses.
+    Evaluating the result fails with the parser's error at the first record
+    that is not valid JSON; tombstones and missing fields give nulls.
     """
-    wrapped = _log(spark, tables_dir).where(F.col("topic") == WRAPPED_TOPIC)
     strict = {"mode": "FAILFAST"}
     env = F.from_json(R.payload_text(F.col("value")), "message string", strict)
     post = F.from_json(env["message"], POST, strict)
     return wrapped.select("partition", "offset", post.alias("p")).select(
         "partition", "offset", "p.id", "p.text", "p.timestamp")
+
+
+def first_unparseable(wrapped: DataFrame) -> DataFrame:
+    """The earliest record (arrival order) whose envelope or message is not
+    one valid JSON object, with the reason."""
+    text = R.payload_text(F.col("value"))
+    env = R.parse_json(text)
+    msg = R.text_member(env, "message")
+    reason = (F.when(text.isNotNull() & (F.trim(text) != "") & (env.isNull() | (R.kind(env) != "OBJECT")),
+                     F.lit("envelope is not a JSON object"))
+              .when(msg.isNotNull() & (F.trim(msg) != "")
+                    & (R.parse_json(msg).isNull() | (R.kind(R.parse_json(msg)) != "OBJECT")),
+                    F.lit("message is not a JSON object")))
+    bad = wrapped.select("timestamp", "partition", "offset", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+    return bad.orderBy("timestamp", "partition", "offset").limit(1)
+
+
+def strict_envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the wrapped topic strictly, stopping at the first invalid record.
+
+    Runs the FAILFAST parse over the whole topic. Returns one row:
+    ``stopped`` (true when the parse failed), ``partition, offset, reason``
+    of the earliest record that stops it (null when none does) and the
+    parser's ``error`` message.
+    """
+    wrapped = _log(spark, tables_dir).where(F.col("topic") == WRAPPED_TOPIC)
+    error = None
+    try:
+        strict_posts(wrapped).write.format("noop").mode("overwrite").save()
+    except Exception as err:  # the strict parse stopping is the expected outcome here
+        lines = str(err).splitlines()
+        error = next((ln for ln in lines if "MALFORMED" in ln or "Exception:" in ln), lines[0])[:500]
+    first = first_unparseable(wrapped).first() if error else None
+    row = (error is not None, error,
+           first["partition"] if first else None, first["offset"] if first else None,
+           first["reason"] if first else None)
+    return spark.createDataFrame([row], STRICT_RESULT)
+
+
+STRICT_RESULT = "stopped boolean, error string, partition int, offset bigint, reason string"
+
+
+# Reference SQL (DuckDB, tables as views) for the topic jobs.
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, partition, count(*) AS n_records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS n_missing,
+       count(*) FILTER (WHERE key IS NULL) AS n_unkeyed,
+       count(*) FILTER (WHERE value IS NULL) AS n_tombstones,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM topic_log GROUP BY topic, partition
+"""
+
+CONSUMER_LAG_REPORT_SQL = """
+SELECT topic, partition,
+       max("offset") FILTER (WHERE timestamp <= TIMESTAMPTZ '""" + DEFAULT_INSTANT + """+00') AS committed_offset,
+       max("offset") + 1 AS end_offset,
+       count(*) FILTER (WHERE timestamp > TIMESTAMPTZ '""" + DEFAULT_INSTANT + """+00') AS lag
+FROM topic_log GROUP BY topic, partition
+"""
+
+# The post of a record: the value itself on the raw topic, the envelope's
+# string message on the wrapped topic; both must be valid UTF-8 JSON objects.
+_RECORD_POSTS_SQL = """
+decoded AS (
+  SELECT *, try(decode(value)) AS txt FROM topic_log
+),
+enveloped AS (
+  SELECT *,
+         CASE WHEN topic = 'posts.raw' AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt
+              WHEN topic = 'posts.wrapped' AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                   AND json_type(json_extract(txt, '$.message')) = 'VARCHAR'
+                   THEN json_extract_string(txt, '$.message') END AS post_txt
+  FROM decoded
+),
+posts AS (
+  SELECT topic, partition, "offset", timestamp AS record_ts,
+         CASE WHEN json_valid(post_txt) AND json_type(post_txt) = 'OBJECT' THEN post_txt END AS post
+  FROM enveloped
+)"""
+
+FIRST_WINS_DEDUP_SQL = """
+WITH """ + _RECORD_POSTS_SQL + """,
+counting AS (
+  SELECT json_extract_string(post, '$.id') AS id, json_extract_string(post, '$.text') AS text,
+         json_extract_string(post, '$.timestamp') AS timestamp, partition, "offset", record_ts
+  FROM posts WHERE topic = 'posts.wrapped' AND post IS NOT NULL
+)
+SELECT id, text, timestamp, partition, "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY record_ts, partition, "offset") AS rn
+  FROM counting WHERE id IS NOT NULL AND text IS NOT NULL) WHERE rn = 1
+"""
+
+HOURLY_POST_VOLUME_SQL = """
+WITH """ + _RECORD_POSTS_SQL + """
+SELECT topic, CAST(date_trunc('hour', record_ts AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour,
+       count(*) AS n_records, count(DISTINCT json_extract_string(post, '$.id')) AS n_ids
+FROM posts GROUP BY ALL
+"""
+
+POST_DELIVERY_COUNTS_SQL = """
+WITH """ + _RECORD_POSTS_SQL + """,
+readable AS (
+  SELECT topic, json_extract_string(post, '$.id') AS id, json_extract_string(post, '$.text') AS text,
+         record_ts
+  FROM posts WHERE post IS NOT NULL
+)
+SELECT topic, id, count(*) AS n_records, count(DISTINCT text) AS n_texts,
+       min(record_ts) AS first_ts, max(record_ts) AS last_ts
+FROM readable WHERE id IS NOT NULL GROUP BY topic, id
+"""
