@@ -92,3 +92,31 @@ def interval_flush_stamp(spark: SparkSession, tables_dir: str, interval: str = "
     run_foreach_batch(distinct_line_stream(spark, replay), handle, join_path(out, "checkpoint"),
                       processing_time=interval)
     return spark.read.parquet(released).select("line_no", "id", "text", "timestamp", "released_at")
+
+
+def feed_to_topic_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         max_batches: int | None = None) -> DataFrame:
+    """Ingest landed feed lines as a stream into the raw topic.
+
+    Per micro-batch: keep-alives vanish, bad lines go to ``rejects/`` with
+    their reason, posts are published unkeyed to ``topic/`` (the raw topic)
+    and kept in ``posts/``. A line landed twice is ingested once. Returns
+    ``line_no, id, text, timestamp``.
+    """
+    out = output_dir(spark, out_dir, "feed_to_topic_ingest")
+    replay = join_path(out, "replay")
+    if not path_exists(spark, replay):
+        land_feed(spark, tables_dir, replay)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = batch.withColumn("status", FD.line_status(F.col("line"))).persist()
+        write_batch(FD.line_rejects(classified), join_path(out, "rejects"), batch_id)
+        posts = FD.ingest_rows(classified).persist()
+        write_batch(posts.select("line_no", "id", "text", "timestamp"), join_path(out, "posts"), batch_id)
+        write_batch(raw_topic_records(posts), join_path(out, "topic"), batch_id)
+        posts.unpersist()
+        classified.unpersist()
+
+    run_foreach_batch(distinct_line_stream(spark, replay), handle, join_path(out, "checkpoint"),
+                      max_batches=max_batches)
+    return spark.read.parquet(join_path(out, "posts")).select("line_no", "id", "text", "timestamp")

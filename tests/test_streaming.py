@@ -82,3 +82,31 @@ def test_archive_lands_every_record_once(spark, sf0001, scratch):
     log = spark.read.parquet(os.path.join(sf0001, "topic_log.parquet"))
     assert archived.count() == log.count()
     assert archived.select("topic", "partition", "offset").distinct().count() == log.count()
+
+
+def test_feed_ingest_stream_equals_batch_across_a_restart(spark, sf0001, scratch):
+    out = os.path.join(scratch, "ingest")
+    stream_feed.feed_to_topic_ingest(spark, sf0001, out_dir=out, max_batches=1)
+    streamed = stream_feed.feed_to_topic_ingest(spark, sf0001, out_dir=out)
+    batch = feed.feed_to_topic_ingest(spark, sf0001, out_dir=os.path.join(scratch, "ingest-batch"))
+    cols = ["line_no", "id", "text", "timestamp"]
+    assert rows_of(streamed, cols) == rows_of(batch, cols)
+
+
+def test_landing_readers(spark, scratch):
+    import json
+    from opinionflow.sources.landing import read_feed_text, read_review_responses
+    page_dir = os.path.join(scratch, "pages", "app_id=7", "page_no=1")
+    os.makedirs(page_dir)
+    with open(os.path.join(page_dir, "response.json"), "w") as fh:  # a made-up API response
+        json.dump({"cursor": "c1", "success": 1, "reviews": [
+            {"recommendationid": "11", "review": "Great fun", "voted_up": True, "votes_up": 3}]}, fh)
+    pages = read_review_responses(spark, os.path.join(scratch, "pages")).collect()
+    assert [(p["app_id"], p["page_no"], p["cursor"], p["reviews"][0]["review"]) for p in pages] == \
+        [(7, 1, "c1", "Great fun")]
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    with open(os.path.join(feed_dir, "part.txt"), "w") as fh:  # made-up feed lines
+        fh.write('{"data": {"id": "1", "text": "a"}}\n\n{"data": {"id": "2", "text": "b"}}\n')
+    lines = read_feed_text(spark, feed_dir).orderBy("line_no").collect()
+    assert [r["line"] for r in lines] == ['{"data": {"id": "1", "text": "a"}}', "", '{"data": {"id": "2", "text": "b"}}']
