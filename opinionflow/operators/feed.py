@@ -29,8 +29,12 @@ KEEPALIVE_PATTERN = r"(?U)^\s*$"
 
 
 def lines_once(lines: DataFrame) -> DataFrame:
-    """One row per line_no (rows sharing a line_no are identical copies)."""
-    return lines.dropDuplicates(["line_no"])
+    """One row per line_no.
+
+    Rows sharing a line_no are identical copies, so a plain ``distinct``
+    (a hash aggregate on the row) keeps exactly one of each.
+    """
+    return lines.distinct()
 
 
 def line_status(line: Column) -> Column:
@@ -107,19 +111,23 @@ def rule_set_periods(rules: DataFrame) -> DataFrame:
 def with_active_set(posts: DataFrame, rules: DataFrame, time_col: str = "received_at") -> DataFrame:
     """Attach ``rule_set``: the set with the latest set_at at or before arrival.
 
-    Each set's active period is spread over the UTC days it touches; posts
-    join on their arrival day and keep the one period that contains them.
-    Posts before the first set get none and are dropped.
+    Each closed period of a set is spread over the UTC days it touches; the
+    last set's period is open, so arrivals after its first day are mapped to
+    that day. Posts then join on their (capped) arrival day and keep the one
+    period that contains them; posts before the first set get none and are
+    dropped. The day table is bounded by the rules' own time span.
     """
-    periods = rule_set_periods(rules)
-    horizon = posts.agg(F.max(time_col)).first()[0]
-    if horizon is None:
+    periods = rule_set_periods(rules).persist()
+    last_day = periods.agg(F.max(F.to_date("set_at"))).first()[0]
+    if last_day is None:
+        periods.unpersist()
         return posts.withColumn("rule_set", F.lit(None).cast("long")).limit(0)
-    end = F.coalesce(F.col("until"), F.greatest(F.lit(horizon).cast("timestamp"), F.col("set_at")))
+    end = F.coalesce(F.col("until"), F.col("set_at"))
     days = periods.select("rule_set", "set_at", "until",
                           F.explode(F.sequence(F.to_date("set_at"), F.to_date(end))).alias("_day"))
     t = F.col(time_col)
-    joined = posts.withColumn("_day", F.to_date(t)).join(days, "_day")
+    capped = F.least(F.to_date(t), F.lit(last_day))
+    joined = posts.withColumn("_day", capped).join(F.broadcast(days), "_day")
     return (joined.where((t >= F.col("set_at")) & (F.col("until").isNull() | (t < F.col("until"))))
             .drop("_day", "set_at", "until"))
 
@@ -129,40 +137,55 @@ def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def match_tags(posts: DataFrame, rules: DataFrame, key: str = "line_no") -> DataFrame:
-    """Tags of the rules each post matches: ``key, rule_set, tags``.
+def match_tags(posts: DataFrame, rules: DataFrame, key: str = "line_no",
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """Tags of the rules each post matches: ``key, carry..., rule_set, tags``.
 
     ``posts`` needs ``key``, ``rule_set`` and ``text``; ``rules`` are raw
     match_rules rows. Rules without words are ignored; a post matching
-    several rules appears once, with its sorted distinct tags.
+    several rules appears once, with its sorted distinct tags. ``carry``
+    names small per-post columns to keep (they ride along as grouping keys,
+    so no join back to the posts is needed).
     """
     r = rule_words(rules).where(F.size("words") > 0)
     rw = r.select("rule_set", "rule_id", "tag", F.size("words").alias("n_words"),
                   F.explode("words").alias("word"))
     rw = _maybe_broadcast(rw, RULE_BROADCAST_ROWS)
-    pw = posts.select(key, "rule_set", F.explode(distinct_words(F.col("text"))).alias("word"))
+    keys = [key, *carry]
+    pw = posts.select(*keys, "rule_set", F.explode(distinct_words(F.col("text"))).alias("word"))
     hits = pw.join(rw, ["rule_set", "word"])
-    per_rule = (hits.groupBy(key, "rule_set", "rule_id", "tag", "n_words")
+    per_rule = (hits.groupBy(*keys, "rule_set", "rule_id", "tag", "n_words")
                 .agg(F.count(F.lit(1)).alias("n_hit"))
                 .where(F.col("n_hit") == F.col("n_words")))
-    return (per_rule.groupBy(key, "rule_set")
+    return (per_rule.groupBy(*keys, "rule_set")
             .agg(F.array_sort(F.collect_set("tag")).alias("tags")))
 
 
+# Per-post columns carried through matching.
+MATCH_CARRY = ("id", "received_at", "timestamp")
+
+
 def filter_by_rules(posts: DataFrame, rules: DataFrame, rule_set: int | None = None) -> DataFrame:
-    """Posts matching one rule set (default: the latest), with their tags."""
+    """Posts matching one rule set (default: the latest), with their tags.
+
+    Returns ``line_no, id, received_at, timestamp, rule_set, tags``.
+    """
     chosen = latest_rule_set(rules) if rule_set is None else rule_set
     one = rules.where(F.col("rule_set") == F.lit(chosen))
     p = posts.withColumn("rule_set", F.lit(chosen).cast("long"))
-    tags = match_tags(p, one)
-    return p.join(tags, ["line_no", "rule_set"])
+    return match_tags(p, one, carry=_carry(posts))
 
 
 def filter_by_active_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Posts matching the rule set active at their arrival, with their tags."""
-    p = with_active_set(posts, rules)
-    tags = match_tags(p, rules)
-    return p.join(tags, ["line_no", "rule_set"])
+    """Posts matching the rule set active at their arrival, with their tags.
+
+    Returns ``line_no, id, received_at, timestamp, rule_set, tags``.
+    """
+    return match_tags(with_active_set(posts, rules), rules, carry=_carry(posts))
+
+
+def _carry(posts: DataFrame) -> tuple[str, ...]:
+    return tuple(c for c in MATCH_CARRY if c in posts.columns)
 
 
 def daily_tag_counts(matched: DataFrame) -> DataFrame:

@@ -48,8 +48,12 @@ def _pct(count_col: str, *partition: str) -> F.Column:
 
 
 def share(docs: DataFrame) -> DataFrame:
-    """Pie panel: ``prediction, n_posts, pct`` (ids are unique in the store)."""
-    agg = docs.groupBy("prediction").agg(F.count("id").alias("n_posts"))
+    """Pie panel: ``prediction, n_posts, pct``.
+
+    Ids are present and unique in the store, so a class's distinct ids are
+    its rows: counting rows leaves the id column unread.
+    """
+    agg = docs.groupBy("prediction").agg(F.count(F.lit(1)).alias("n_posts"))
     # The window runs over one row per class only.
     return agg.withColumn("pct", _pct("n_posts"))
 

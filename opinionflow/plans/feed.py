@@ -83,8 +83,10 @@ def keyword_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_sentiment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily posts per tag and class, scored with the fixed stand-in weights."""
-    matched = active_rule_matches(spark, tables_dir)
-    scored = M.weights_margin(matched, ["line_no"], "text", M.rule_weights(spark))
+    posts = feed_posts(spark, tables_dir)
+    matched = FD.filter_by_active_rules(posts, _rules(spark, tables_dir))
+    texts = posts.select("line_no", "text").join(matched.select("line_no"), "line_no", "left_semi")
+    scored = M.weights_margin(texts, ["line_no"], "text", M.rule_weights(spark))
     per_tag = (matched.join(scored, "line_no")
                .select(F.to_date("received_at").alias("day"), F.explode("tags").alias("tag"),
                        "prediction"))
@@ -154,3 +156,64 @@ SELECT rule_id, rule_set, words,
             ELSE 'ok' END AS status
 FROM w
 """
+
+# Posts of ok feed lines, each line_no once; ids and texts read as strings.
+_FEED_POSTS_SQL = """
+lines AS (SELECT DISTINCT line_no, received_at, line FROM feed_lines),
+posts AS (
+  SELECT line_no, received_at, json_extract_string(line, '$.data.id') AS id,
+         json_extract_string(line, '$.data.text') AS text
+  FROM lines
+  WHERE NOT regexp_full_match(line, '\\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+    AND json_type(json_extract(line, '$.data')) = 'OBJECT'
+    AND coalesce(json_type(json_extract(line, '$.data.id')), 'NULL') <> 'NULL'
+    AND coalesce(json_type(json_extract(line, '$.data.text')), 'NULL') <> 'NULL'
+),
+post_words AS (
+  SELECT *, list_distinct(list_transform(regexp_extract_all(text, '[\\pL\\pN]+'), lambda x: lower(x))) AS words
+  FROM posts
+),
+rules AS (
+  SELECT rule_id, rule_set, set_at, coalesce(tag, trim(value)) AS tag,
+         list_distinct(list_transform(regexp_extract_all(value, '[\\pL\\pN]+'), lambda x: lower(x))) AS words
+  FROM match_rules
+),
+sets AS (SELECT DISTINCT rule_set, set_at FROM match_rules)"""
+
+FEED_TO_TOPIC_INGEST_SQL = """
+WITH """ + _FEED_POSTS_SQL + """
+SELECT line_no, id, text, strftime(received_at, '%Y-%m-%dT%H:%M:%S') AS timestamp FROM posts
+"""
+
+KEYWORD_RULE_FILTER_SQL = """
+WITH """ + _FEED_POSTS_SQL + """,
+latest AS (SELECT rule_set FROM sets ORDER BY set_at DESC, rule_set DESC LIMIT 1)
+SELECT p.line_no, p.id, list_sort(list_distinct(list(r.tag))) AS tags
+FROM post_words p JOIN rules r
+  ON r.rule_set = (SELECT rule_set FROM latest) AND len(r.words) > 0 AND list_has_all(p.words, r.words)
+GROUP BY p.line_no, p.id
+"""
+
+_ACTIVE_MATCHES_SQL = """
+active AS (
+  SELECT p.*, (SELECT s.rule_set FROM sets s WHERE s.set_at <= p.received_at
+               ORDER BY s.set_at DESC, s.rule_set DESC LIMIT 1) AS rule_set
+  FROM post_words p
+),
+matches AS (
+  SELECT a.line_no, a.id, a.received_at, a.text, a.rule_set, list_sort(list_distinct(list(r.tag))) AS tags
+  FROM active a JOIN rules r
+    ON r.rule_set = a.rule_set AND len(r.words) > 0 AND list_has_all(a.words, r.words)
+  GROUP BY a.line_no, a.id, a.received_at, a.text, a.rule_set
+)"""
+
+RULE_SET_ASOF_FILTER_SQL = """
+WITH """ + _FEED_POSTS_SQL + """,""" + _ACTIVE_MATCHES_SQL + """
+SELECT line_no, id, rule_set, tags FROM matches
+"""
+
+KEYWORD_MATCH_COUNTS_SQL = """
+WITH """ + _FEED_POSTS_SQL + """,""" + _ACTIVE_MATCHES_SQL + """
+SELECT CAST(received_at AS DATE) AS day, tag, count(*) AS n_posts, count(DISTINCT id) AS n_ids
+FROM matches, unnest(tags) AS u(tag) GROUP BY ALL
+"""

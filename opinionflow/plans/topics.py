@@ -208,3 +208,66 @@ SELECT topic, id, count(*) AS n_records, count(DISTINCT text) AS n_texts,
        min(record_ts) AS first_ts, max(record_ts) AS last_ts
 FROM readable WHERE id IS NOT NULL GROUP BY topic, id
 """
+
+# A post time: the zone-less string when shaped yyyy-MM-dd[T ]HH:mm[:ss[.f]].
+_POST_TIME_SQL = """CASE WHEN regexp_full_match({ts}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?')
+     THEN try_cast(replace({ts}, 'T', ' ') AS TIMESTAMP) END"""
+
+LATE_POST_REPORT_SQL = """
+WITH """ + _RECORD_POSTS_SQL + """,
+timed AS (
+  SELECT topic, partition, "offset", json_extract_string(post, '$.id') AS id, record_ts,
+         """ + _POST_TIME_SQL.format(ts="json_extract_string(post, '$.timestamp')") + """ AS post_time
+  FROM posts WHERE post IS NOT NULL
+)
+SELECT topic, partition, "offset", id, post_time, record_ts AS record_time,
+       CAST(floor((epoch_us(record_ts) - epoch_us(post_time)) / 1000000) AS BIGINT) AS lag_s
+FROM timed WHERE post_time IS NOT NULL AND epoch_us(record_ts) - epoch_us(post_time) > 3600000000
+"""
+
+TIMESTAMP_PARSE_AUDIT_SQL = """
+WITH """ + _RECORD_POSTS_SQL + """,
+stamps AS (
+  SELECT topic AS source, json_extract_string(post, '$.timestamp') AS ts FROM posts
+  WHERE post IS NOT NULL AND topic IN ('posts.raw', 'posts.wrapped')
+  UNION ALL
+  SELECT 'scored_docs', doc.timestamp FROM scored_docs
+)
+SELECT source, count(*) AS n, count(*) FILTER (WHERE ts IS NULL) AS n_missing,
+       count(*) FILTER (WHERE ts IS NOT NULL AND (""" + _POST_TIME_SQL.format(ts="ts") + """) IS NULL) AS n_bad
+FROM stamps GROUP BY source
+"""
+
+SCORED_TOPIC_VALIDATE_SQL = """
+WITH d AS (
+  SELECT partition, "offset", value, try(decode(value)) AS txt FROM topic_log WHERE topic = 'posts.wrapped'
+),
+e AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS env FROM d
+),
+m AS (
+  SELECT *, json_type(json_extract(env, '$.message')) AS msg_type,
+         CASE WHEN json_type(json_extract(env, '$.message')) = 'VARCHAR'
+              THEN json_extract_string(env, '$.message') END AS msg
+  FROM e
+),
+p AS (
+  SELECT *, CASE WHEN json_valid(msg) AND json_type(msg) = 'OBJECT' THEN msg END AS post FROM m
+),
+s AS (
+  SELECT partition, "offset", post,
+         CASE WHEN value IS NULL THEN 'tombstone'
+              WHEN txt IS NULL THEN 'not_utf8'
+              WHEN env IS NULL THEN 'bad_json'
+              WHEN msg_type IS DISTINCT FROM 'VARCHAR' THEN 'no_message'
+              WHEN post IS NULL THEN 'bad_post'
+              WHEN coalesce(json_type(json_extract(post, '$.id')), 'NULL') = 'NULL' THEN 'no_id'
+              WHEN coalesce(json_type(json_extract(post, '$.text')), 'NULL') = 'NULL' THEN 'no_text'
+              ELSE 'ok' END AS status
+  FROM p
+)
+SELECT partition, "offset", status,
+       status = 'ok' AND (""" + _POST_TIME_SQL.format(ts="json_extract_string(post, '$.timestamp')") + """) IS NOT NULL
+         AS ts_ok
+FROM s
+"""

@@ -31,6 +31,8 @@ def get_session(app_name: str = "opinionflow", master: str | None = None,
         builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
     settings["spark.ui.enabled"] = "false"
+    # Remove checkpoint files once their DataFrames are no longer referenced.
+    settings["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -53,7 +53,8 @@ def stream_keyword_filter(spark: SparkSession, tables_dir: str, out_dir: str | N
         write_batch(FD.line_rejects(classified), join_path(out, "rejects"), batch_id)
         posts = FD.ingest_rows(classified)
         if not posts.isEmpty():
-            matched = FD.filter_by_active_rules(posts, rules).persist()
+            tagged = FD.filter_by_active_rules(posts, rules).select("line_no", "tags")
+            matched = posts.join(tagged, "line_no").persist()
             write_batch(matched.select("line_no", "id", "text", "timestamp", "tags", "received_at"),
                         join_path(out, "matches"), batch_id)
             write_batch(raw_topic_records(matched), join_path(out, "topic"), batch_id)
