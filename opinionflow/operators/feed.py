@@ -127,7 +127,7 @@ def with_active_set(posts: DataFrame, rules: DataFrame, time_col: str = "receive
                           F.explode(F.sequence(F.to_date("set_at"), F.to_date(end))).alias("_day"))
     t = F.col(time_col)
     capped = F.least(F.to_date(t), F.lit(last_day))
-    joined = posts.withColumn("_day", capped).join(F.broadcast(days), "_day")
+    joined = posts.withColumn("_day", capped).join(_maybe_broadcast(days, RULE_BROADCAST_ROWS), "_day")
     return (joined.where((t >= F.col("set_at")) & (F.col("until").isNull() | (t < F.col("until"))))
             .drop("_day", "set_at", "until"))
 

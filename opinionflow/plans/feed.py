@@ -113,7 +113,10 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
     classified = FD.classify_lines(_lines(spark, tables_dir))
     FD.line_rejects(classified).write.mode("overwrite").parquet(join_path(out, "rejects", "feed"))
     append_log(raw_topic_records(FD.ingest_rows(classified)), join_path(out, "raw"))
-    append_log(TP.envelope_records(read_log(spark, join_path(out, "raw"))), join_path(out, "wrapped"))
+    raw = read_log(spark, join_path(out, "raw"))
+    (raw.where(F.col("value").isNull()).select("partition", "offset", F.lit("tombstone").alias("reason"))
+     .write.mode("overwrite").parquet(join_path(out, "rejects", "relay")))
+    append_log(TP.envelope_records(raw), join_path(out, "wrapped"))
     wrapped = read_log(spark, join_path(out, "wrapped"))
     checked = TP.validate_wrapped(wrapped)
     (checked.where(F.col("status") != "ok").select("partition", "offset", "value", "status")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opinionflow.operators import model as M
 from opinionflow.operators import reports as RP
 from opinionflow.plans.common import output_dir, table
 from opinionflow.session import join_path
+from opinionflow.sources.store import UniqueTable
 from opinionflow.functions.text import tokenize
 
 
@@ -68,12 +70,21 @@ def weights_score_posts(spark: SparkSession, tables_dir: str, weights: DataFrame
     return scored.select("id", margin.alias("margin"), "prediction")
 
 
+SEARCH_DOCUMENTS = T.StructType([T.StructField("id", T.StringType()), T.StructField("body", T.StringType())])
+
+
 def scored_doc_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Search documents ``id, body``, written in bulk to ``documents/``."""
+    """Export the store as search documents ``id, body`` into an index.
+
+    Documents are written in bulk into ``documents/``, an insert-if-absent
+    table keyed by id: an id already indexed keeps its document. Returns
+    the index after the export.
+    """
     docs = RP.export_documents(table(spark, tables_dir, "scored_docs"))
     out = output_dir(spark, out_dir, "scored_doc_export")
-    docs.write.mode("errorifexists").parquet(join_path(out, "documents"))
-    return docs
+    index = UniqueTable(spark, join_path(out, "documents"), SEARCH_DOCUMENTS, "id")
+    index.insert_if_absent(docs, index.next_batch())
+    return index.read()
 
 
 # Reference SQL (DuckDB, tables as views) for the store reports. Post time:

@@ -110,3 +110,26 @@ def test_landing_readers(spark, scratch):
         fh.write('{"data": {"id": "1", "text": "a"}}\n\n{"data": {"id": "2", "text": "b"}}\n')
     lines = read_feed_text(spark, feed_dir).orderBy("line_no").collect()
     assert [r["line"] for r in lines] == ['{"data": {"id": "1", "text": "a"}}', "", '{"data": {"id": "2", "text": "b"}}']
+
+
+def test_dashboard_counts_every_id_once(spark, sf0001, scratch):
+    share = feed.feed_to_dashboard(spark, sf0001, out_dir=os.path.join(scratch, "dash"))
+    total = sum(r["n_posts"] for r in share.collect())
+    ingested = feed.feed_to_topic_ingest(spark, sf0001, out_dir=os.path.join(scratch, "dash-ingest"))
+    stored = spark.read.parquet(os.path.join(sf0001, "scored_docs.parquet")).select("id")
+    assert total == stored.unionByName(ingested.select("id")).distinct().count()
+    assert abs(sum(r["pct"] for r in share.collect()) - 100.0) < 1e-9
+
+
+def test_exported_bodies_parse_back_to_documents(spark, sf0001, scratch):
+    from opinionflow.plans import reports
+    from opinionflow.schemas import SCORED_DOC
+    out = os.path.join(scratch, "export")
+    exported = reports.scored_doc_export(spark, sf0001, out_dir=out)
+    parsed = exported.select("id", F.from_json("body", f"doc {SCORED_DOC.simpleString()}")["doc"].alias("doc"))
+    stored = spark.read.parquet(os.path.join(sf0001, "scored_docs.parquet"))
+    assert parsed.exceptAll(stored.select("id", "doc")).count() == 0
+    assert stored.select("id", "doc").exceptAll(parsed).count() == 0
+    # Exporting again never replaces an indexed document.
+    again = reports.scored_doc_export(spark, sf0001, out_dir=out)
+    assert again.count() == exported.count()
