@@ -78,28 +78,6 @@ def text_member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-def envelope_post(value: Column) -> Column:
-    """The inner post object of an envelope payload, or null.
-
-    The payload must be valid UTF-8 holding a JSON object whose ``message``
-    is a JSON string that itself holds a JSON object.
-    """
-    env = F.when(is_utf8(value), json_object(payload_text(value)))
-    return json_object(string_member(env, "message"))
-
-
-def raw_post(value: Column) -> Column:
-    """The post object of a raw-topic payload, or null."""
-    return F.when(is_utf8(value), json_object(payload_text(value)))
-
-
-def record_post(topic: Column, value: Column) -> Column:
-    """The post of a record: the value on the raw topic, the envelope's
-    message on the wrapped topic; null when it cannot be read."""
-    return (F.when(topic == F.lit(RAW_TOPIC), raw_post(value))
-            .when(topic == F.lit(WRAPPED_TOPIC), envelope_post(value)))
-
-
 def with_record_post(df: DataFrame, topic: str = "topic", value: str = "value",
                      out: str = "post") -> DataFrame:
     """Add the post object of each record as column ``out`` (VARIANT or null).
@@ -118,13 +96,6 @@ def with_record_post(df: DataFrame, topic: str = "topic", value: str = "value",
     return staged.withColumn(out, post).drop("_env", "_msg", "_inner")
 
 
-def post_fields(post: Column) -> list[Column]:
-    """``id``, ``text`` and ``timestamp`` of a post object, read as strings."""
-    return [text_member(post, "id").alias("id"),
-            text_member(post, "text").alias("text"),
-            text_member(post, "timestamp").alias("timestamp")]
-
-
 def encode_post(id_: Column, text: Column, timestamp: Column) -> Column:
     """Serialise a post as UTF-8 JSON bytes, writing nulls explicitly."""
     body = F.to_json(F.struct(id_.alias("id"), text.alias("text"), timestamp.alias("timestamp")),

@@ -26,11 +26,6 @@ def parse_post_time(text: Column) -> Column:
                   F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm[:ss][.SSSSSS]")))
 
 
-def is_post_time(text: Column) -> Column:
-    """True when the string is a readable post time."""
-    return parse_post_time(text).isNotNull()
-
-
 def stamp(clock: Column) -> Column:
     """Arrival stamp of a post: the clock in UTC as yyyy-MM-ddTHH:mm:ss."""
     return F.date_format(clock, STAMP_FORMAT)

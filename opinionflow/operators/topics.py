@@ -19,14 +19,6 @@ from opinionflow.schemas import RAW_TOPIC, WRAPPED_TOPIC
 ARRIVAL = ["record_ts", "partition", "offset"]
 
 
-def decoded_records(log: DataFrame) -> DataFrame:
-    """Every record with key and value decoded as UTF-8 (U+FFFD for bad bytes)."""
-    return log.select("topic", "partition", "offset",
-                      R.decode_utf8(F.col("key")).alias("key"),
-                      R.decode_utf8(F.col("value")).alias("value"),
-                      "timestamp")
-
-
 def record_posts(log: DataFrame) -> DataFrame:
     """Records with their post read out: raw value or envelope message.
 

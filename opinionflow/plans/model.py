@@ -95,3 +95,25 @@ def batch_score_posts(spark: SparkSession, tables_dir: str, model_path: str | No
     model = sentiment_model(spark, tables_dir, model_path)
     first = TP.first_arrivals(TP.wrapped_posts(table(spark, tables_dir, "topic_log")))
     return M.score(model, first.select("id", "text", "timestamp"))
+
+
+def store_model_agreement(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """How far stored predictions have drifted from the current classifier.
+
+    Stored documents keep the prediction of the model that scored them,
+    while every retraining changes the model. This re-scores every stored
+    post with text and counts, per UTC day of its post time (null day for
+    posts without a readable time), how often the current model disagrees
+    with the stored class. Returns ``day, n_posts, n_disagree, disagree_pct``.
+    """
+    from opinionflow.operators import reports as RP
+
+    docs = RP.flatten(table(spark, tables_dir, "scored_docs")).where(F.col("tweet").isNotNull())
+    model = sentiment_model(spark, tables_dir, model_path)
+    rescored = M.score(model, docs.select("id", F.col("tweet").alias("text"),
+                                          F.col("prediction").alias("stored"), "post_time"))
+    differs = ~F.col("prediction").eqNullSafe(F.col("stored"))
+    agg = rescored.groupBy(F.to_date("post_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count(F.when(differs, 1)).alias("n_disagree"))
+    return agg.withColumn("disagree_pct", F.lit(100.0) * F.col("n_disagree") / F.col("n_posts"))

@@ -76,3 +76,16 @@ def test_equal_texts_get_equal_predictions(spark):
 def test_stand_in_weights_are_bucket_mod_7_minus_3(spark):
     w = {r["bucket"]: r["weight"] for r in M.rule_weights(spark).where("bucket < 9").collect()}
     assert w == {-1: 0.0, 0: -3.0, 1: -2.0, 2: -1.0, 3: 0.0, 4: 1.0, 5: 2.0, 6: 3.0, 7: -3.0, 8: -2.0}
+
+
+def test_store_model_agreement_counts_each_post(spark, sf0001):
+    from opinionflow.plans import model as jobs
+    from opinionflow.plans.common import sentiment_model
+    from opinionflow.operators import reports as RP
+
+    got = jobs.store_model_agreement(spark, sf0001).collect()
+    docs = RP.flatten(spark.read.parquet(f"{sf0001}/scored_docs.parquet")).where(F.col("tweet").isNotNull())
+    scored = M.score(sentiment_model(spark, sf0001), docs.withColumnRenamed("prediction", "stored")
+                     .withColumnRenamed("tweet", "text")).collect()
+    assert sum(r["n_posts"] for r in got) == len(scored)
+    assert sum(r["n_disagree"] for r in got) == sum(1 for r in scored if r["prediction"] != r["stored"])
