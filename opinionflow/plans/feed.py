@@ -100,7 +100,7 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
     Feed lines become raw-topic posts (``raw/``), are relayed into envelopes
     (``wrapped/``), unwrapped and parsed; the first post of each id in line
     order is scored with the saved classifier and stored if its id is new
-    (``store/``, started from ``scored_docs``). Rejects of every hop land in
+    (``store/`` holds the new documents; ``scored_docs`` is read in place). Rejects of every hop land in
     ``rejects/<hop>/``. Returns ``prediction, n_posts, pct`` over the store.
     """
     from opinionflow.operators import reports as RP
@@ -123,8 +123,7 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
      .write.mode("overwrite").parquet(join_path(out, "rejects", "wrapped")))
     first = TP.first_arrivals(TP.wrapped_posts(wrapped), ["partition", "offset"])
     model = sentiment_model(spark, tables_dir, model_path)
-    store = document_store(spark, join_path(out, "store"))
-    store.adopt(table(spark, tables_dir, "scored_docs"))
+    store = document_store(spark, join_path(out, "store"), base=table(spark, tables_dir, "scored_docs"))
     docs = as_documents(M.score(model, first.select("id", "text", "timestamp")))
     store.insert_if_absent(docs, store.next_batch())
     return RP.share(RP.flatten(store.read()))

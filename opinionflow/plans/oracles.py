@@ -7,12 +7,12 @@ Spark plans and serve as checks of them.
 
 from __future__ import annotations
 
-from opinionflow.plans import feed, reports, reviews, topics
+from opinionflow.plans import corpus, feed, reports, reviews, topics
 
 
 def oracle_queries() -> dict[str, str]:
     found: dict[str, str] = {}
-    for module in (reviews, feed, topics, reports):
+    for module in (reviews, corpus, feed, topics, reports):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
                 found[name[: -len("_SQL")].lower()] = value

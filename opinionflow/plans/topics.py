@@ -73,11 +73,11 @@ def store_insert_if_absent(spark: SparkSession, tables_dir: str, out_dir: str |
     """Merge the first arrivals of the wrapped topic into a copy of the store.
 
     New ids are scored with the fixed stand-in weights; stored documents
-    never change. Returns the merged store ``id, tweet, prediction, timestamp``.
+    never change and are read in place (only new documents are written, to
+    ``store/``). Returns the merged store ``id, tweet, prediction, timestamp``.
     """
     out = output_dir(spark, out_dir, "store_insert_if_absent")
-    store = document_store(spark, join_path(out, "store"))
-    store.adopt(table(spark, tables_dir, "scored_docs"))
+    store = document_store(spark, join_path(out, "store"), base=table(spark, tables_dir, "scored_docs"))
     first = TP.first_arrivals(TP.wrapped_posts(_log(spark, tables_dir)))
     scored = M.weights_margin(first, ["id"], "text", M.rule_weights(spark))
     new = as_documents(first.join(scored, "id"))

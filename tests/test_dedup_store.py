@@ -52,3 +52,16 @@ def test_insert_if_absent_never_changes_stored_rows(spark, scratch):
     again = sorted(tuple(r) for r in flat_store(store.read()).collect())
     assert first == again == [("a", "old a", 0.0, "t1"), ("b", "old b", 1.0, None), ("c", "new c", 0.0, "t2")]
     assert store.batch_rows(1).count() == 0
+
+
+def test_store_with_base_reads_earlier_rows_in_place(spark, scratch):
+    old = spark.createDataFrame([("a", ("old a", 0.0, "t1"))], SCORED_DOCS)
+    store = document_store(spark, f"{scratch}/based", base=old)
+    new = spark.createDataFrame([("a", "new a", 1.0, "t9"), ("c", "new c", 0.0, "t2")],
+                                "id string, text string, prediction double, timestamp string")
+    store.insert_if_absent(as_documents(new), store.next_batch())
+    store.insert_if_absent(as_documents(new), store.next_batch())
+    got = sorted(tuple(r) for r in flat_store(store.read()).collect())
+    assert got == [("a", "old a", 0.0, "t1"), ("c", "new c", 0.0, "t2")]
+    # Only the new document was written.
+    assert spark.read.parquet(f"{scratch}/based").count() == 1
