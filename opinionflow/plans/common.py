@@ -17,6 +17,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table and read it back.
+
+    Jobs with several outputs derive them all from this table, so the
+    source is read and the expensive work done once; the table also cuts
+    the lineage, so a lost executor recomputes nothing upstream of it.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """The job's output folder: the one given, else a new one for this run."""
     return out_dir if out_dir else run_dir(spark, label)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opinionflow.operators import corpus as C
-from opinionflow.plans.common import output_dir, table
+from opinionflow.plans.common import materialize, output_dir, table
 from opinionflow.session import join_path
-from opinionflow.sources.corpus import corpus_elements, corpus_rejects
+from opinionflow.sources.corpus import corpus_elements, parse_bodies
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,10 +20,12 @@ def corpus_json_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Bodies that are not complete arrays are written to ``rejects/``.
     """
-    files = _files(spark, tables_dir)
     out = output_dir(spark, out_dir, "corpus_json_load")
-    corpus_rejects(files).write.mode("overwrite").parquet(join_path(out, "rejects"))
-    return corpus_elements(files)
+    parsed = materialize(parse_bodies(_files(spark, tables_dir)), join_path(out, "parsed"))
+    (parsed.where(F.col("elements").isNull())
+     .select("path", F.lit("not a complete JSON array").alias("reason"))
+     .write.mode("overwrite").parquet(join_path(out, "rejects")))
+    return parsed.where(F.col("elements").isNotNull()).select("path", F.inline("elements"))
 
 
 def corpus_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions.records import encode_post
 from opinionflow.operators import feed as FD
 from opinionflow.operators import model as M
-from opinionflow.plans.common import output_dir, table
+from opinionflow.plans.common import materialize, output_dir, table
 from opinionflow.schemas import RAW_TOPIC
 from opinionflow.session import join_path
 from opinionflow.sources.topic import append_log
@@ -29,8 +29,8 @@ def feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_line_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status of each distinct feed line; bad lines go to ``quarantine/``."""
-    classified = FD.classify_lines(_lines(spark, tables_dir))
     out = output_dir(spark, out_dir, "feed_line_validate")
+    classified = materialize(FD.classify_lines(_lines(spark, tables_dir)), join_path(out, "classified"))
     FD.line_rejects(classified).write.mode("overwrite").parquet(join_path(out, "quarantine"))
     return classified.select("line_no", "status")
 
@@ -50,8 +50,8 @@ def feed_to_topic_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
     Output folder: ``topic/`` (the raw topic log) and ``rejects/``. Returns
     ``line_no, id, text, timestamp``.
     """
-    classified = FD.classify_lines(_lines(spark, tables_dir))
     out = output_dir(spark, out_dir, "feed_to_topic_ingest")
+    classified = materialize(FD.classify_lines(_lines(spark, tables_dir)), join_path(out, "classified"))
     FD.line_rejects(classified).write.mode("overwrite").parquet(join_path(out, "rejects"))
     posts = FD.ingest_rows(classified)
     append_log(raw_topic_records(posts), join_path(out, "topic"))
@@ -110,7 +110,7 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
     from opinionflow.sources.topic import read_log
 
     out = output_dir(spark, out_dir, "feed_to_dashboard")
-    classified = FD.classify_lines(_lines(spark, tables_dir))
+    classified = materialize(FD.classify_lines(_lines(spark, tables_dir)), join_path(out, "classified"))
     FD.line_rejects(classified).write.mode("overwrite").parquet(join_path(out, "rejects", "feed"))
     append_log(raw_topic_records(FD.ingest_rows(classified)), join_path(out, "raw"))
     raw = read_log(spark, join_path(out, "raw"))
@@ -118,7 +118,7 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
      .write.mode("overwrite").parquet(join_path(out, "rejects", "relay")))
     append_log(TP.envelope_records(raw), join_path(out, "wrapped"))
     wrapped = read_log(spark, join_path(out, "wrapped"))
-    checked = TP.validate_wrapped(wrapped)
+    checked = TP.validate_wrapped(wrapped)  # reads the small relayed log; no source rescan
     (checked.where(F.col("status") != "ok").select("partition", "offset", "value", "status")
      .write.mode("overwrite").parquet(join_path(out, "rejects", "wrapped")))
     first = TP.first_arrivals(TP.wrapped_posts(wrapped), ["partition", "offset"])

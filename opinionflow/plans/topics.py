@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions import records as R
 from opinionflow.operators import model as M
 from opinionflow.operators import topics as TP
-from opinionflow.plans.common import output_dir, table
+from opinionflow.plans.common import materialize, output_dir, table
 from opinionflow.schemas import POST, WRAPPED_TOPIC
 from opinionflow.session import join_path
 from opinionflow.sources.store import as_documents, document_store, flat_store
@@ -56,8 +56,8 @@ def timestamp_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_topic_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status of each wrapped-topic record; bad ones go to ``rejects/``."""
-    checked = TP.validate_wrapped(_log(spark, tables_dir))
     out = output_dir(spark, out_dir, "scored_topic_validate")
+    checked = materialize(TP.validate_wrapped(_log(spark, tables_dir)), join_path(out, "checked"))
     (checked.where(F.col("status") != "ok").select("partition", "offset", "value", "status")
      .write.mode("overwrite").parquet(join_path(out, "rejects")))
     return checked.select("partition", "offset", "status", "ts_ok")
