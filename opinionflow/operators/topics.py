@@ -60,24 +60,40 @@ def first_arrivals(posts: DataFrame, order: list[str] = ARRIVAL) -> DataFrame:
     return posts.groupBy("id").agg(pick.alias("_f")).select("id", "_f.*")
 
 
-def validate_wrapped(log: DataFrame) -> DataFrame:
-    """Status of each wrapped-topic record and whether its post time parses."""
+def checked_wrapped(log: DataFrame) -> DataFrame:
+    """Wrapped-topic records with their status and post fields, parsed once.
+
+    status, first that applies: tombstone, not_utf8, bad_json (value not a
+    JSON object), no_message (message missing, null or not a string),
+    bad_post (message not a JSON object, empty included), no_id, no_text,
+    else ok. Adds ``id, text, timestamp`` (strings as sent), ``ts_ok``
+    (an ok record whose post time parses) and ``record_ts``.
+    """
     w = log.where(F.col("topic") == WRAPPED_TOPIC)
     text = R.payload_text(F.col("value"))
-    env = R.json_object(text)
-    msg_kind = R.kind(R.member(env, "message"))
-    post = R.json_object(R.string_member(env, "message"))
+    staged = w.withColumn("_env", F.when(F.is_valid_utf8(text), R.json_object(text)))
+    staged = staged.withColumn("_msg_kind", R.kind(R.member(F.col("_env"), "message")))
+    staged = staged.withColumn("_post", R.json_object(R.string_member(F.col("_env"), "message")))
+    post = F.col("_post")
     status = (F.when(F.col("value").isNull(), F.lit("tombstone"))
               .when(~R.is_utf8(F.col("value")), F.lit("not_utf8"))
-              .when(env.isNull(), F.lit("bad_json"))
-              .when(F.coalesce(msg_kind != F.lit("STRING"), F.lit(True)), F.lit("no_message"))
+              .when(F.col("_env").isNull(), F.lit("bad_json"))
+              .when(F.coalesce(F.col("_msg_kind") != F.lit("STRING"), F.lit(True)), F.lit("no_message"))
               .when(post.isNull(), F.lit("bad_post"))
               .when(~R.has_value(post, "id"), F.lit("no_id"))
               .when(~R.has_value(post, "text"), F.lit("no_text"))
               .otherwise(F.lit("ok")))
-    ts_ok = F.coalesce(parse_post_time(R.text_member(post, "timestamp")).isNotNull(), F.lit(False))
-    return w.select("partition", "offset", "value", status.alias("status"),
-                    (ts_ok & (status == F.lit("ok"))).alias("ts_ok"))
+    fields = staged.select(
+        "partition", "offset", "value", F.col("timestamp").alias("record_ts"), status.alias("status"),
+        R.text_member(post, "id").alias("id"), R.text_member(post, "text").alias("text"),
+        R.text_member(post, "timestamp").alias("timestamp"))
+    ts_ok = F.coalesce(parse_post_time(F.col("timestamp")).isNotNull(), F.lit(False))
+    return fields.withColumn("ts_ok", ts_ok & (F.col("status") == F.lit("ok")))
+
+
+def validate_wrapped(log: DataFrame) -> DataFrame:
+    """Status of each wrapped-topic record and whether its post time parses."""
+    return checked_wrapped(log).select("partition", "offset", "value", "status", "ts_ok")
 
 
 def partition_summary(log: DataFrame) -> DataFrame:
