@@ -78,6 +78,20 @@ def text_member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
+def where_parsed(df: DataFrame, cond: Column) -> DataFrame:
+    """Keep the rows where ``cond`` holds, after the parse that produced them.
+
+    A plain filter on parsed columns is pushed below the parsing
+    projections with the parse expressions substituted into the predicate,
+    so each record would be parsed several times. Emitting each kept row
+    through a generator (``inline`` of a one-row array, none when ``cond``
+    fails) keeps the predicate above the parse: every record is parsed once.
+    """
+    cols = df.columns
+    row = F.struct(*[F.col(c) for c in cols])
+    return df.select(F.inline(F.when(cond, F.array(row)))).select(*cols)
+
+
 def with_record_post(df: DataFrame, topic: str = "topic", value: str = "value",
                      out: str = "post") -> DataFrame:
     """Add the post object of each record as column ``out`` (VARIANT or null).

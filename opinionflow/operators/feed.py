@@ -37,8 +37,29 @@ def lines_once(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def classify(lines: DataFrame) -> DataFrame:
+    """Add ``status`` and the post's ``id`` and ``text`` to feed lines.
+
+    status, first that applies: keepalive (empty or white space only),
+    bad_json (not one JSON object), no_data (no object ``data``), no_id,
+    no_text (missing or null), else ok. The line is parsed once; ``id`` and
+    ``text`` are read as strings (a number id becomes its digits).
+    """
+    staged = lines.withColumn("_obj", R.json_object(F.col("line")))
+    staged = staged.withColumn("_data", R.as_object(R.member(F.col("_obj"), "data")))
+    data = F.col("_data")
+    status = (F.when(F.regexp_like(F.col("line"), F.lit(KEEPALIVE_PATTERN)), F.lit("keepalive"))
+              .when(F.col("_obj").isNull(), F.lit("bad_json"))
+              .when(data.isNull(), F.lit("no_data"))
+              .when(~R.has_value(data, "id"), F.lit("no_id"))
+              .when(~R.has_value(data, "text"), F.lit("no_text"))
+              .otherwise(F.lit("ok")))
+    return staged.select(*lines.columns, status.alias("status"),
+                         R.text_member(data, "id").alias("id"), R.text_member(data, "text").alias("text"))
+
+
 def line_status(line: Column) -> Column:
-    """keepalive, bad_json, no_data, no_id, no_text or ok, first that applies."""
+    """The status of a single feed line (see ``classify``)."""
     obj = R.json_object(line)
     data = R.as_object(R.member(obj, "data"))
     return (F.when(F.regexp_like(line, F.lit(KEEPALIVE_PATTERN)), F.lit("keepalive"))
@@ -50,8 +71,8 @@ def line_status(line: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """``line_no, received_at, line, status`` for each distinct line."""
-    return lines_once(lines).withColumn("status", line_status(F.col("line")))
+    """``line_no, received_at, line, status, id, text`` for each distinct line."""
+    return classify(lines_once(lines))
 
 
 def ingest_rows(classified: DataFrame) -> DataFrame:
@@ -59,19 +80,16 @@ def ingest_rows(classified: DataFrame) -> DataFrame:
 
     ``timestamp`` is the arrival stamp (received_at in UTC, whole seconds).
     """
-    data = R.member(R.json_object(F.col("line")), "data")
-    return (classified.where(F.col("status") == "ok")
-            .select("line_no",
-                    R.text_member(data, "id").alias("id"),
-                    R.text_member(data, "text").alias("text"),
-                    stamp(F.col("received_at")).alias("timestamp"),
-                    "received_at"))
+    ok = R.where_parsed(classified.select("line_no", "id", "text", "received_at", "status"),
+                        F.col("status") == "ok")
+    return ok.select("line_no", "id", "text", stamp(F.col("received_at")).alias("timestamp"), "received_at")
 
 
 def line_rejects(classified: DataFrame) -> DataFrame:
     """Lines that are neither ok nor keep-alives, with the reason."""
-    return (classified.where(~F.col("status").isin("ok", "keepalive"))
-            .select("line_no", "received_at", "line", F.col("status").alias("reason")))
+    bad = R.where_parsed(classified.select("line_no", "received_at", "line", "status"),
+                         ~F.col("status").isin("ok", "keepalive"))
+    return bad.select("line_no", "received_at", "line", F.col("status").alias("reason"))
 
 
 def rule_words(rules: DataFrame) -> DataFrame:

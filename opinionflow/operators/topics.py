@@ -42,10 +42,10 @@ def wrapped_posts(log: DataFrame) -> DataFrame:
     record_ts``.
     """
     wrapped = log.where(F.col("topic") == WRAPPED_TOPIC)
-    return (record_posts(wrapped)
-            .where(F.col("post").isNotNull() & F.col("id").isNotNull() & F.col("text").isNotNull())
-            .select("id", "text", F.col("post_timestamp").alias("timestamp"),
-                    "partition", "offset", "record_ts"))
+    posts = record_posts(wrapped).select("id", "text", F.col("post_timestamp").alias("timestamp"),
+                                         "partition", "offset", "record_ts", "post")
+    counting = F.col("post").isNotNull() & F.col("id").isNotNull() & F.col("text").isNotNull()
+    return R.where_parsed(posts, counting).drop("post")
 
 
 def first_arrivals(posts: DataFrame, order: list[str] = ARRIVAL) -> DataFrame:
@@ -122,7 +122,7 @@ def consumer_lag(log: DataFrame, instant) -> DataFrame:
 
 def delivery_counts(log: DataFrame) -> DataFrame:
     """Deliveries, distinct texts and first/last record time per (topic, id)."""
-    posts = record_posts(log).where(F.col("post").isNotNull() & F.col("id").isNotNull())
+    posts = R.where_parsed(record_posts(log), F.col("post").isNotNull() & F.col("id").isNotNull())
     return posts.groupBy("topic", "id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.countDistinct("text").alias("n_texts"),
@@ -132,13 +132,14 @@ def delivery_counts(log: DataFrame) -> DataFrame:
 
 def late_posts(log: DataFrame, lag_limit_s: int = 3600) -> DataFrame:
     """Records whose post time is more than ``lag_limit_s`` before arrival."""
-    posts = record_posts(log).where(F.col("post").isNotNull())
-    p = posts.withColumn("post_time", parse_post_time(F.col("post_timestamp")))
+    p = record_posts(log).withColumn("post_time", parse_post_time(F.col("post_timestamp")))
     lag_us = F.unix_micros("record_ts") - F.unix_micros("post_time")
-    return (p.where(F.col("post_time").isNotNull() & (lag_us > F.lit(lag_limit_s * 1_000_000)))
-            .select("topic", "partition", "offset", "id", "post_time",
-                    F.col("record_ts").alias("record_time"),
-                    F.floor(lag_us / F.lit(1_000_000)).cast("long").alias("lag_s")))
+    late = R.where_parsed(p.select("topic", "partition", "offset", "id", "post_time", "record_ts", "post"),
+                          F.col("post").isNotNull() & F.col("post_time").isNotNull()
+                          & (lag_us > F.lit(lag_limit_s * 1_000_000)))
+    return late.select("topic", "partition", "offset", "id", "post_time",
+                       F.col("record_ts").alias("record_time"),
+                       F.floor(lag_us / F.lit(1_000_000)).cast("long").alias("lag_s"))
 
 
 def hourly_volume(log: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ APPROX_RSD = 0.01
 
 def approx_ids_per_hour(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Approximate distinct post ids per topic and hour (HyperLogLog++)."""
-    posts = (record_posts(log).where(F.col("post").isNotNull() & F.col("id").isNotNull())
+    posts = (R.where_parsed(record_posts(log), F.col("post").isNotNull() & F.col("id").isNotNull())
              .withColumn("hour", utc_hour(F.col("record_ts"))))
     return posts.groupBy("topic", "hour").agg(
         F.approx_count_distinct("id", rsd).cast("long").alias("n_ids_est"))
@@ -169,9 +170,9 @@ PERCENTILE_ACCURACY = 10000
 
 def ingest_latency_quantiles(log: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Per topic and hour: post count and approximate delay percentiles."""
-    posts = record_posts(log).where(F.col("post").isNotNull())
-    p = posts.withColumn("post_time", parse_post_time(F.col("post_timestamp"))) \
-        .where(F.col("post_time").isNotNull())
+    timed = record_posts(log).withColumn("post_time", parse_post_time(F.col("post_timestamp")))
+    p = R.where_parsed(timed.select("topic", "record_ts", "post_time", "post"),
+                       F.col("post").isNotNull() & F.col("post_time").isNotNull())
     delay = (F.unix_micros("record_ts") - F.unix_micros("post_time")) / F.lit(1e6)
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
     agg = (p.withColumn("hour", utc_hour(F.col("record_ts")))
@@ -182,9 +183,10 @@ def ingest_latency_quantiles(log: DataFrame, accuracy: int = PERCENTILE_ACCURACY
 
 def timestamp_audit(log: DataFrame, store: DataFrame) -> DataFrame:
     """Posts, missing and unparseable post timestamps per source."""
-    posts = (record_posts(log).where(F.col("post").isNotNull())
-             .where(F.col("topic").isin(RAW_TOPIC, WRAPPED_TOPIC))
-             .select(F.col("topic").alias("source"), F.col("post_timestamp").alias("ts")))
+    readable = record_posts(log.where(F.col("topic").isin(RAW_TOPIC, WRAPPED_TOPIC)))
+    posts = R.where_parsed(readable.select(F.col("topic").alias("source"),
+                                           F.col("post_timestamp").alias("ts"), "post"),
+                           F.col("post").isNotNull()).drop("post")
     docs = store.select(F.lit("scored_docs").alias("source"), F.col("doc.timestamp").alias("ts"))
     both = posts.unionByName(docs)
     return both.groupBy("source").agg(

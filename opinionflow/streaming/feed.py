@@ -49,7 +49,7 @@ def stream_keyword_filter(spark: SparkSession, tables_dir: str, out_dir: str | N
     rules = table(spark, tables_dir, "match_rules").persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = batch.withColumn("status", FD.line_status(F.col("line"))).persist()
+        classified = FD.classify(batch).persist()
         write_batch(FD.line_rejects(classified), join_path(out, "rejects"), batch_id)
         posts = FD.ingest_rows(classified)
         if not posts.isEmpty():
@@ -85,7 +85,7 @@ def interval_flush_stamp(spark: SparkSession, tables_dir: str, interval: str = "
     released = join_path(out, "released")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        posts = FD.ingest_rows(batch.withColumn("status", FD.line_status(F.col("line"))))
+        posts = FD.ingest_rows(FD.classify(batch))
         now = F.current_timestamp()
         write_batch(posts.select("line_no", "id", "text", stamp(now).alias("timestamp"),
                                  now.alias("released_at")), released, batch_id)
@@ -110,7 +110,7 @@ def feed_to_topic_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
         land_feed(spark, tables_dir, replay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = batch.withColumn("status", FD.line_status(F.col("line"))).persist()
+        classified = FD.classify(batch).persist()
         write_batch(FD.line_rejects(classified), join_path(out, "rejects"), batch_id)
         posts = FD.ingest_rows(classified).persist()
         write_batch(posts.select("line_no", "id", "text", "timestamp"), join_path(out, "posts"), batch_id)
