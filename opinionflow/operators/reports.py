@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opinionflow.functions.records import where_parsed
 from opinionflow.functions.text import tokenize
 from opinionflow.functions.times import floor_time, parse_post_time
 
@@ -39,7 +40,7 @@ def in_range(docs: DataFrame, start=None, end=None) -> DataFrame:
         cond = cond & (F.col("post_time") >= F.lit(start).cast("timestamp"))
     if end is not None:
         cond = cond & (F.col("post_time") < F.lit(end).cast("timestamp"))
-    return docs.where(cond)
+    return where_parsed(docs, cond)
 
 
 def _pct(count_col: str, *partition: str) -> F.Column:
@@ -60,7 +61,7 @@ def share(docs: DataFrame) -> DataFrame:
 
 def timeline(docs: DataFrame, width_s: int = 3600) -> DataFrame:
     """Stacked bars: ``bucket_start, prediction, n`` for timed rows."""
-    timed = docs.where(F.col("post_time").isNotNull())
+    timed = where_parsed(docs, F.col("post_time").isNotNull())
     return (timed.groupBy(floor_time(F.col("post_time"), width_s).alias("bucket_start"), "prediction")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -86,7 +87,7 @@ def auto_interval_timeline(docs: DataFrame, max_buckets: int = 100, start=None,
 
     The span comes from one small aggregate (two scalars) or the range.
     """
-    timed = in_range(docs, start, end).where(F.col("post_time").isNotNull())
+    timed = where_parsed(in_range(docs, start, end), F.col("post_time").isNotNull())
     if start is not None and end is not None:
         span = (F.unix_micros(F.lit(end).cast("timestamp"))
                 - F.unix_micros(F.lit(start).cast("timestamp")))
