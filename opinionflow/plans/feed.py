@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions.records import encode_post
 from opinionflow.operators import feed as FD
 from opinionflow.operators import model as M
+from opinionflow.plans.bucket_sql import stand_in_margins_ctes
 from opinionflow.plans.common import materialize, output_dir, table
 from opinionflow.schemas import RAW_TOPIC
 from opinionflow.session import join_path
@@ -219,3 +220,11 @@ WITH """ + _FEED_POSTS_SQL + """,""" + _ACTIVE_MATCHES_SQL + """
 SELECT CAST(received_at AS DATE) AS day, tag, count(*) AS n_posts, count(DISTINCT id) AS n_ids
 FROM matches, unnest(tags) AS u(tag) GROUP BY ALL
 """
+
+TAG_SENTIMENT_TIMELINE_SQL = """
+WITH """ + _FEED_POSTS_SQL + """,""" + _ACTIVE_MATCHES_SQL + """,
+""" + stand_in_margins_ctes("matches", "line_no", "text") + """
+SELECT CAST(m.received_at AS DATE) AS day, tag, s.prediction, count(*) AS n
+FROM matches m JOIN scored s USING (line_no), unnest(m.tags) AS u(tag)
+GROUP BY ALL
+"""

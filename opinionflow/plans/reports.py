@@ -12,6 +12,7 @@ from opinionflow.plans.common import output_dir, table
 from opinionflow.session import join_path
 from opinionflow.sources.store import UniqueTable
 from opinionflow.functions.text import tokenize
+from opinionflow.plans.bucket_sql import stand_in_margins_ctes, token_buckets_ctes, tokens_sql
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,3 +152,16 @@ SELECT id,
                                     '[ \\t\\n\\x0B\\f\\r]') END AS tokens
 FROM scored_docs
 """
+
+HASHED_FEATURES_EXPORT_SQL = """
+WITH docs AS (SELECT id, doc.tweet AS tweet FROM scored_docs WHERE doc.tweet IS NOT NULL),
+flat AS (SELECT id, unnest(""" + tokens_sql("tweet") + """) AS token FROM docs),
+""" + token_buckets_ctes("flat") + """
+SELECT f.id, tb.bucket, count(*) AS n FROM flat f JOIN token_bucket tb USING (token) GROUP BY f.id, tb.bucket
+"""
+
+WEIGHTS_SCORE_POSTS_SQL = """
+WITH docs AS (SELECT id, doc.tweet AS tweet FROM scored_docs),
+""" + stand_in_margins_ctes("docs", "id", "tweet") + """
+SELECT id, margin, prediction FROM scored
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions import records as R
 from opinionflow.operators import model as M
 from opinionflow.operators import topics as TP
+from opinionflow.plans.bucket_sql import stand_in_margins_ctes
 from opinionflow.plans.common import materialize, output_dir, table
 from opinionflow.schemas import POST, WRAPPED_TOPIC
 from opinionflow.session import join_path
@@ -271,3 +272,12 @@ SELECT partition, "offset", status,
          AS ts_ok
 FROM s
 """
+
+STORE_INSERT_IF_ABSENT_SQL = """
+WITH first AS (""" + FIRST_WINS_DEDUP_SQL + """),
+new AS (SELECT * FROM first WHERE id NOT IN (SELECT id FROM scored_docs)),
+""" + stand_in_margins_ctes("new", "id", "text") + """
+SELECT id, doc.tweet AS tweet, doc.prediction AS prediction, doc.timestamp AS timestamp FROM scored_docs
+UNION ALL
+SELECT n.id, n.text, s.prediction, n.timestamp FROM new n JOIN scored s USING (id)
+"""
