@@ -8,12 +8,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from opinionflow.operators import model as M
-from opinionflow.session import checkpoint_dir, join_path, path_exists, run_dir
+from opinionflow.session import apply_session_defaults, checkpoint_dir, join_path, path_exists, run_dir
 from opinionflow.sources.corpus import training_rows
 from opinionflow.sources.tables import read_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed table; also pins the session settings every job relies on
+    (UTC clock for zone-less post times), whoever created the session."""
+    apply_session_defaults(spark)
     return read_table(spark, tables_dir, name)
 
 
@@ -35,7 +38,8 @@ def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 def shared_model_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
     """Where the model trained from ``tables_dir`` is kept for scoring jobs."""
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    settings = f"{M.MAX_ITER}:{M.REG_PARAM}:{M.NUM_BUCKETS}"
+    digest = hashlib.sha1(f"{tables_dir.rstrip('/')}|{settings}".encode("utf-8")).hexdigest()[:16]
     return join_path(checkpoint_dir(spark), "models", f"{kind}-{digest}")
 
 

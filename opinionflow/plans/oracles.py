@@ -11,8 +11,11 @@ from opinionflow.plans import corpus, feed, reports, reviews, topics
 
 
 def oracle_queries() -> dict[str, str]:
+    from opinionflow.streaming import feed as stream_feed
+    from opinionflow.streaming import scoring as stream_scoring
+
     found: dict[str, str] = {}
-    for module in (reviews, corpus, feed, topics, reports):
+    for module in (reviews, corpus, feed, topics, reports, stream_feed, stream_scoring):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
                 found[name[: -len("_SQL")].lower()] = value

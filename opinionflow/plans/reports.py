@@ -165,3 +165,11 @@ WITH docs AS (SELECT id, doc.tweet AS tweet FROM scored_docs),
 """ + stand_in_margins_ctes("docs", "id", "tweet") + """
 SELECT id, margin, prediction FROM scored
 """
+
+APPROX_TOP_TOKENS_SQL = """
+WITH docs AS (SELECT doc.tweet AS tweet FROM scored_docs WHERE doc.tweet IS NOT NULL),
+flat AS (SELECT unnest(""" + tokens_sql("tweet") + """) AS token FROM docs),
+counts AS (SELECT token, count(*) AS n_est FROM flat WHERE token <> '' GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY n_est DESC, token ASC) AS INTEGER) AS rank, token, n_est
+FROM counts ORDER BY n_est DESC, token ASC LIMIT 100
+"""

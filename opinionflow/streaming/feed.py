@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opinionflow.functions.times import stamp
 from opinionflow.operators import feed as FD
 from opinionflow.plans.common import output_dir, table
+from opinionflow.plans import feed as feed_jobs
 from opinionflow.plans.feed import raw_topic_records
 from opinionflow.schemas import FEED_LINES
 from opinionflow.session import join_path, path_exists
@@ -121,3 +122,11 @@ def feed_to_topic_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
     run_foreach_batch(distinct_line_stream(spark, replay), handle, join_path(out, "checkpoint"),
                       max_batches=max_batches)
     return spark.read.parquet(join_path(out, "posts")).select("line_no", "id", "text", "timestamp")
+
+
+# Reference SQL (DuckDB, tables as views): the keyword stream's final rows
+# equal the batch filter by the active rule set, with text and stamp.
+STREAM_KEYWORD_FILTER_SQL = """
+WITH """ + feed_jobs._FEED_POSTS_SQL + """,""" + feed_jobs._ACTIVE_MATCHES_SQL + """
+SELECT line_no, id, text, strftime(received_at, '%Y-%m-%dT%H:%M:%S') AS timestamp, tags FROM matches
+"""
