@@ -61,7 +61,8 @@ def fit(rows: DataFrame, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save the model to a new folder (an existing folder is never replaced)."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

@@ -27,7 +27,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     source is read and the expensive work done once; the table also cuts
     the lineage, so a lost executor recomputes nothing upstream of it.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -24,7 +24,7 @@ def corpus_json_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     parsed = materialize(parse_bodies(_files(spark, tables_dir)), join_path(out, "parsed"))
     (parsed.where(F.col("elements").isNull())
      .select("path", F.lit("not a complete JSON array").alias("reason"))
-     .write.mode("overwrite").parquet(join_path(out, "rejects")))
+     .write.mode("errorifexists").parquet(join_path(out, "rejects")))
     return parsed.where(F.col("elements").isNotNull()).select("path", F.inline("elements"))
 
 

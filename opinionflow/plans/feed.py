@@ -32,7 +32,7 @@ def feed_line_validate(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Status of each distinct feed line; bad lines go to ``quarantine/``."""
     out = output_dir(spark, out_dir, "feed_line_validate")
     classified = materialize(FD.classify_lines(_lines(spark, tables_dir)), join_path(out, "classified"))
-    FD.line_rejects(classified).write.mode("overwrite").parquet(join_path(out, "quarantine"))
+    FD.line_rejects(classified).write.mode("errorifexists").parquet(join_path(out, "quarantine"))
     return classified.select("line_no", "status")
 
 
@@ -53,7 +53,7 @@ def feed_to_topic_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     out = output_dir(spark, out_dir, "feed_to_topic_ingest")
     classified = materialize(FD.classify_lines(_lines(spark, tables_dir)), join_path(out, "classified"))
-    FD.line_rejects(classified).write.mode("overwrite").parquet(join_path(out, "rejects"))
+    FD.line_rejects(classified).write.mode("errorifexists").parquet(join_path(out, "rejects"))
     posts = FD.ingest_rows(classified)
     append_log(raw_topic_records(posts), join_path(out, "topic"))
     return posts.select("line_no", "id", "text", "timestamp")
@@ -112,16 +112,16 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     out = output_dir(spark, out_dir, "feed_to_dashboard")
     classified = materialize(FD.classify_lines(_lines(spark, tables_dir)), join_path(out, "classified"))
-    FD.line_rejects(classified).write.mode("overwrite").parquet(join_path(out, "rejects", "feed"))
+    FD.line_rejects(classified).write.mode("errorifexists").parquet(join_path(out, "rejects", "feed"))
     append_log(raw_topic_records(FD.ingest_rows(classified)), join_path(out, "raw"))
     raw = read_log(spark, join_path(out, "raw"))
     (raw.where(F.col("value").isNull()).select("partition", "offset", F.lit("tombstone").alias("reason"))
-     .write.mode("overwrite").parquet(join_path(out, "rejects", "relay")))
+     .write.mode("errorifexists").parquet(join_path(out, "rejects", "relay")))
     append_log(TP.envelope_records(raw), join_path(out, "wrapped"))
     wrapped = read_log(spark, join_path(out, "wrapped"))
     checked = TP.validate_wrapped(wrapped)  # reads the small relayed log; no source rescan
     (checked.where(F.col("status") != "ok").select("partition", "offset", "value", "status")
-     .write.mode("overwrite").parquet(join_path(out, "rejects", "wrapped")))
+     .write.mode("errorifexists").parquet(join_path(out, "rejects", "wrapped")))
     first = TP.first_arrivals(TP.wrapped_posts(wrapped), ["partition", "offset"])
     model = sentiment_model(spark, tables_dir, model_path)
     store = document_store(spark, join_path(out, "store"), base=table(spark, tables_dir, "scored_docs"))

@@ -65,7 +65,7 @@ def model_export_weights(spark: SparkSession, tables_dir: str, out_dir: str | No
     """The classifier as ``bucket, weight`` rows (bucket -1: intercept), saved as Parquet."""
     weights = M.export_weights(spark, sentiment_model(spark, tables_dir))
     out = output_dir(spark, out_dir, "model_export_weights")
-    weights.write.mode("overwrite").parquet(join_path(out, "weights"))
+    weights.write.mode("errorifexists").parquet(join_path(out, "weights"))
     return spark.read.parquet(join_path(out, "weights"))
 
 

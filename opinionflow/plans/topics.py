@@ -60,7 +60,7 @@ def scored_topic_validate(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = output_dir(spark, out_dir, "scored_topic_validate")
     checked = materialize(TP.validate_wrapped(_log(spark, tables_dir)), join_path(out, "checked"))
     (checked.where(F.col("status") != "ok").select("partition", "offset", "value", "status")
-     .write.mode("overwrite").parquet(join_path(out, "rejects")))
+     .write.mode("errorifexists").parquet(join_path(out, "rejects")))
     return checked.select("partition", "offset", "status", "ts_ok")
 
 

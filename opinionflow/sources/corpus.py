@@ -9,11 +9,15 @@ routed to rejects instead of failing the job.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinionflow.schemas import CORPUS_ELEMENT
+from opinionflow.session import join_path
 
 JSON_OPTIONS = {"allowUnquotedControlChars": "true"}
 # Upper bound of rows per written corpus file; keeps every file (and the
@@ -48,12 +52,15 @@ def training_rows(files: DataFrame) -> DataFrame:
     return corpus_elements(files).where(F.col("text").isNotNull() & F.col("positive").isNotNull())
 
 
-def write_corpus(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_corpus(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Replace the corpus at ``path`` with JSON array files of ``{id, text, positive}``.
 
-    Rows are cut into shards of at most ``rows_per_file`` rows by their
-    position inside their input partition, so no count or global order is
-    needed; each shard becomes one file holding one JSON array.
+    Each write is a new version folder ``version=<time>-<id>`` under
+    ``path``; the newest version is the corpus (``read_corpus``), so the
+    previous one is replaced without deleting anything. Rows are cut into
+    shards of at most ``rows_per_file`` rows by their position inside their
+    input partition, so no count or global order is needed; each shard
+    becomes one file holding one JSON array. Returns the version folder.
     """
     shard = F.monotonically_increasing_id()
     elements = rows.select(
@@ -64,11 +71,16 @@ def write_corpus(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE)
     arrays = (elements.groupBy("_part", "_slot")
               .agg(F.to_json(F.collect_list("e"), {"ignoreNullFields": "false"}).alias("value"))
               .select("value"))
-    (arrays.write.mode("overwrite").option("maxRecordsPerFile", 1)
-     .option("compression", "none").text(path))
+    version = join_path(path, f"version={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}")
+    (arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1)
+     .option("compression", "none").text(version))
+    return version
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Read corpus files written as JSON arrays, one row per element."""
+    """Read the current corpus (newest version under ``path``), one row per
+    array element."""
+    versions = (spark.read.format("text").option("basePath", path).load(path)
+                .select(F.col("version").cast("string")).distinct().agg(F.max("version")).first()[0])
     return (spark.read.schema(CORPUS_ELEMENT).options(**JSON_OPTIONS)
-            .option("multiLine", "true").json(path))
+            .option("multiLine", "true").json(join_path(path, f"version={versions}")))
