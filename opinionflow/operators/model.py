@@ -43,21 +43,29 @@ def pipeline(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, tol: float
     ])
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Spread training rows over at least the cluster's default parallelism.
-
-    Corpus bodies are large single rows, so the rows of one file come out of
-    one task; a round-robin repartition lets every iteration use all cores.
-    """
-    n = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    return rows.repartition(n)
+# Fewest training rows per partition. Every partition sends a dense 2^18
+# gradient (2 MB) per iteration, so partitions much smaller than this cost
+# more in merging than they save in parallel work.
+ROWS_PER_FIT_PARTITION = 50_000
 
 
 def fit(rows: DataFrame, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
         tol: float = 1e-6) -> PipelineModel:
-    """Fit the classifier on ``text, positive`` rows (both non-null)."""
-    train = _spread(rows.select("text", F.col("positive").cast("double").alias("label")))
-    return pipeline(max_iter, reg_param, tol).fit(train)
+    """Fit the classifier on ``text, positive`` rows (both non-null).
+
+    The rows are cached once, counted, and spread round-robin over as many
+    partitions as their number warrants (corpus bodies are large single rows,
+    so one file's rows otherwise come out of one task), up to the cluster's
+    parallelism.
+    """
+    train = rows.select("text", F.col("positive").cast("double").alias("label")).persist()
+    try:
+        n_rows = train.count()
+        parallel = max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+        parts = max(1, min(parallel, -(-n_rows // ROWS_PER_FIT_PARTITION)))
+        return pipeline(max_iter, reg_param, tol).fit(train.repartition(parts))
+    finally:
+        train.unpersist()
 
 
 def save(model: PipelineModel, path: str) -> None:
