@@ -214,3 +214,23 @@ def envelope_message(wrapped: DataFrame) -> DataFrame:
     """``partition, offset, message`` read back from relayed envelopes."""
     env = F.from_json(R.payload_text(F.col("value")), "message string")
     return wrapped.select("partition", "offset", env["message"].alias("message"))
+
+
+def relay_losses(log: DataFrame) -> DataFrame:
+    """Per arrival hour on the raw topic: readable posts with an id, and how
+    many of them have an id that never appears on the wrapped topic.
+
+    Raw posts are first counted per (hour, id), so a hot id is one row per
+    hour before the anti-join; the wrapped side is its distinct ids.
+    """
+    posts = R.where_parsed(record_posts(log).select("topic", "id", "record_ts", "post"),
+                           F.col("post").isNotNull() & F.col("id").isNotNull())
+    raw = (posts.where(F.col("topic") == RAW_TOPIC)
+           .groupBy(utc_hour(F.col("record_ts")).alias("hour"), "id")
+           .agg(F.count(F.lit(1)).alias("n")))
+    relayed = posts.where(F.col("topic") == WRAPPED_TOPIC).select("id").distinct()
+    missing = raw.join(relayed, "id", "left_anti").groupBy("hour").agg(F.sum("n").alias("n_missing"))
+    totals = raw.groupBy("hour").agg(F.sum("n").alias("n_raw"))
+    return (totals.join(missing, "hour", "left")
+            .select("hour", F.col("n_raw").cast("long").alias("n_raw"),
+                    F.coalesce(F.col("n_missing"), F.lit(0)).cast("long").alias("n_missing")))

@@ -51,6 +51,11 @@ def approx_ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     return TP.ingest_latency_quantiles(_log(spark, tables_dir))
 
 
+def relay_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-topic posts per hour and how many never reach the wrapped topic."""
+    return TP.relay_losses(_log(spark, tables_dir))
+
+
 def timestamp_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.timestamp_audit(_log(spark, tables_dir), table(spark, tables_dir, "scored_docs"))
 
@@ -281,3 +286,17 @@ SELECT id, doc.tweet AS tweet, doc.prediction AS prediction, doc.timestamp AS ti
 UNION ALL
 SELECT n.id, n.text, s.prediction, n.timestamp FROM new n JOIN scored s USING (id)
 """
+
+RELAY_LOSS_REPORT_SQL = """
+WITH """ + _RECORD_POSTS_SQL + """,
+readable AS (
+  SELECT topic, json_extract_string(post, '$.id') AS id, record_ts FROM posts WHERE post IS NOT NULL
+),
+raw AS (
+  SELECT CAST(date_trunc('hour', record_ts AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour, id
+  FROM readable WHERE topic = 'posts.raw' AND id IS NOT NULL
+),
+relayed AS (SELECT DISTINCT id FROM readable WHERE topic = 'posts.wrapped' AND id IS NOT NULL)
+SELECT hour, count(*) AS n_raw, count(*) FILTER (WHERE id NOT IN (SELECT id FROM relayed)) AS n_missing
+FROM raw GROUP BY hour
+"""

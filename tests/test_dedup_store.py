@@ -65,3 +65,18 @@ def test_store_with_base_reads_earlier_rows_in_place(spark, scratch):
     assert got == [("a", "old a", 0.0, "t1"), ("c", "new c", 0.0, "t2")]
     # Only the new document was written.
     assert spark.read.parquet(f"{scratch}/based").count() == 1
+
+
+def test_relay_losses_equal_brute_force(spark):
+    # Raw and wrapped records made up for the test; id "hot" is on both topics,
+    # "lost" only on the raw one, and one raw value is not JSON.
+    def rec(topic, i, payload, hour):
+        return (None, payload.encode() if payload is not None else None, topic, 0, i,
+                T0 + dt.timedelta(hours=hour, minutes=i))
+    raw = [rec("posts.raw", i, json.dumps({"id": pid, "text": "t"}), h)
+           for i, (pid, h) in enumerate([("hot", 0), ("hot", 0), ("lost", 0), ("hot", 1), ("lost", 2)])]
+    raw.append(rec("posts.raw", 9, "oops", 1))
+    wrapped = [rec("posts.wrapped", 20, json.dumps({"message": json.dumps({"id": "hot", "text": "t"})}), 3)]
+    log = spark.createDataFrame(raw + wrapped, TOPIC_LOG)
+    got = {r["hour"]: (r["n_raw"], r["n_missing"]) for r in TP.relay_losses(log).collect()}
+    assert got == {T0: (3, 1), T0 + dt.timedelta(hours=1): (1, 0), T0 + dt.timedelta(hours=2): (1, 1)}
