@@ -133,3 +133,11 @@ def test_exported_bodies_parse_back_to_documents(spark, sf0001, scratch):
     # Exporting again never replaces an indexed document.
     again = reports.scored_doc_export(spark, sf0001, out_dir=out)
     assert again.count() == exported.count()
+
+
+def test_scoring_stream_keeps_a_preview_of_each_batch(spark, sf0001, scratch):
+    out = os.path.join(scratch, "preview")
+    scoring.run_scoring_stream(spark, sf0001, out, cap=100, preview_rows=5)
+    preview = spark.read.parquet(os.path.join(out, "preview"))
+    per_batch = {r["batch_id"]: r["n"] for r in preview.groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
+    assert per_batch and all(n == 5 for n in per_batch.values())
