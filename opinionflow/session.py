@@ -45,6 +45,10 @@ def apply_session_defaults(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on (safe on a live session)."""
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    # Python workers import this package from where the driver program did.
+    environment, root = spark.sparkContext.environment, os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if root not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [environment.get("PYTHONPATH"), root]))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
