@@ -23,6 +23,14 @@ STATE_SETTINGS = {
     # One memory limit for all state partitions on an executor.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Else each state partition reserves several megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+#: Lets Spark drop rows of a large table that can't join before it shuffles them, at any size.
+FILTER_SETTINGS = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
 }
 
 
@@ -79,23 +87,26 @@ def copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> Data
     spark = docs.sparkSession
     if docs.isEmpty():
         return spark.createDataFrame([], _RESULT)
-    texts = located(docs.select("doc_id", "text")).select(
-        F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"), "file", "row_index").alias("holder"),
-        normalised_text().alias("text"), digest(normalised_text()).alias("digest"))
+    rows = located(docs.select("doc_id", "text"))
+    holder = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"), "file", "row_index")
     folder = run_dir(spark, "exact-dedup")
-    first = stored(first_holders(texts.select("digest", "holder"), folder), "exact-dedup-first")
-    arrivals = spark.read.schema(texts.select("digest", "holder").schema).parquet(join_path(folder, "arrivals"))
-    found = arrivals.join(first, "digest").select("digest", "holder", "first", "copies")
-
-    # Full comparison of texts whose digests agree; minima and maxima are combined before the
-    # shuffle, so a text with very many copies is sent once per task.
-    repeated = stored(first.where("copies > 1").select("digest"), "exact-dedup-repeated")
-    clashes = stored(texts.join(repeated, "digest").groupBy("digest")
-                     .agg((F.min("text") != F.max("text")).alias("clash")).where("clash").select("digest"),
-                     "exact-dedup-clashes")
+    arrivals = rows.select(digest(normalised_text()).alias("digest"), holder.alias("holder"))
+    first = stored(first_holders(arrivals, folder), "exact-dedup-first")
+    arrivals = spark.read.schema(arrivals.schema).parquet(join_path(folder, "arrivals"))
+    found = stored(arrivals.join(first, "digest").select("digest", "holder", "first", "copies"), "exact-dedup-found")
+
+    # Full comparison of texts whose digests agree. Only these are shuffled, and minima and maxima
+    # are combined before, so a text with very many copies is sent once per task.
+    place = F.xxhash64("file", "row_index").alias("place")
+    repeated = found.where("copies > 1").select("digest", "holder.file", "holder.row_index").select("digest", place)
+    texts = rows.select(place, "text").join(repeated, "place").select("digest", normalised_text().alias("text"))
+    with _settings(spark, FILTER_SETTINGS):
+        clashes = stored(texts.groupBy("digest").agg((F.min("text") != F.max("text")).alias("clash"))
+                         .where("clash").select("digest"), "exact-dedup-clashes")
     if clashes.isEmpty():
         return found
-    apart = texts.join(clashes, "digest")
+    apart = rows.select(digest(normalised_text()).alias("digest"), holder.alias("holder"),
+                        normalised_text().alias("text")).join(clashes, "digest")
     groups = apart.groupBy("digest", "text").agg(F.min("holder").alias("first"), F.count(F.lit(1)).alias("copies"))
     return found.join(clashes, "digest", "left_anti").unionByName(
         apart.join(groups, ["digest", "text"]).select("digest", "holder", "first", "copies"))
