@@ -8,24 +8,15 @@ then compared in full; texts that only share a digest are told apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinionflow.llm.storage import BLANKS, landed, located, stored, text_or_empty
+from opinionflow.llm.storage import BLANKS, landed, located, on_files, stored, text_or_empty, without_rows
 from opinionflow.session import join_path, run_dir
+from opinionflow.streaming.common import STATE_SETTINGS, settings
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # One memory limit for all state partitions on an executor.
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-    # Else each state partition reserves several megabytes of disk, however little it holds.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 #: Lets Spark drop rows of a large table that can't join before it shuffles them, at any size.
 FILTER_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
@@ -43,21 +34,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def first_holders(arrivals: DataFrame, folder: str) -> DataFrame:
     """Streams ``arrivals`` (``digest``, ``holder``) into the state below ``folder``; returns its
     rows: ``digest``, ``first`` (the smallest holder) and ``copies``."""
@@ -66,7 +42,7 @@ def first_holders(arrivals: DataFrame, folder: str) -> DataFrame:
     arrivals.write.parquet(landing)
     holders = (spark.readStream.schema(arrivals.schema).parquet(landing)
                .groupBy("digest").agg(F.min("holder").alias("first"), F.count(F.lit(1)).alias("copies")))
-    with _settings(spark, STATE_SETTINGS):
+    with settings(spark, STATE_SETTINGS):
         (holders.writeStream.outputMode("update").format("noop").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
     return spark.read.format("statestore").load(state).select(
@@ -87,7 +63,7 @@ def copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> Data
     spark = docs.sparkSession
     if docs.isEmpty():
         return spark.createDataFrame([], _RESULT)
-    rows = located(docs.select("doc_id", "text"))
+    rows = located(docs)
     holder = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"), "file", "row_index")
     folder = run_dir(spark, "exact-dedup")
     arrivals = rows.select(digest(normalised_text()).alias("digest"), holder.alias("holder"))
@@ -100,7 +76,7 @@ def copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> Data
     place = F.xxhash64("file", "row_index").alias("place")
     repeated = found.where("copies > 1").select("digest", "holder.file", "holder.row_index").select("digest", place)
     texts = rows.select(place, "text").join(repeated, "place").select("digest", normalised_text().alias("text"))
-    with _settings(spark, FILTER_SETTINGS):
+    with settings(spark, FILTER_SETTINGS):
         clashes = stored(texts.groupBy("digest").agg((F.min("text") != F.max("text")).alias("clash"))
                          .where("clash").select("digest"), "exact-dedup-clashes")
     if clashes.isEmpty():
@@ -118,10 +94,9 @@ _RESULT = f"digest string, holder {_HOLDER}, first {_HOLDER}, copies bigint"
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all columns; see :func:`copies`."""
-    placed = located(docs)
-    dropped = stored(copies(docs).where("holder != first").select("holder.file", "holder.row_index"),
-                     "exact-dedup-dropped")
-    return placed.join(dropped, ["file", "row_index"], "left_anti").select(*[placed[c] for c in docs.columns])
+    docs = on_files(docs)
+    dropped = copies(docs).where("holder != first").select("holder.file", "holder.row_index")
+    return without_rows(docs, stored(dropped, "exact-dedup-dropped"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def canonical_lines(text: Column) -> Column:
     for pattern, replacement in SPELLINGS:
         text = F.regexp_replace(text, pattern, replacement)
     plain = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def license_digests(known: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``doc_id``, ``licenses`` (sorted identifiers, empty if none) and ``all_text``, true if the whole
     text is a licence. Null and empty texts have none, and an empty table gives no rows.
     """
-    rows = located(docs.select("doc_id", "text"))
+    rows = located(docs)
     lines = rows.select("file", "row_index", canonical_lines(text_or_empty()).alias("lines"))
     texts = F.array_distinct(F.concat(F.array(F.array_join("lines", " ")), F.col("lines")))
     found = (lines.select("file", "row_index", F.posexplode(texts).alias("at", "line"))

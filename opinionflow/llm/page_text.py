@@ -28,8 +28,8 @@ from opinionflow.llm.storage import landed
 
 #: Bounds of the training sample.
 SAMPLE_PAGES, SAMPLE_PAGE_CHARACTERS = 150, 20_000
-LAYOUTS = 3
-EPOCHS = 4
+LAYOUTS = 5
+EPOCHS = 8
 LEARNING_RATE, DECAY = 0.5, 1e-4
 
 #: Elements that run within a line of text.

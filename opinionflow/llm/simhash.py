@@ -16,12 +16,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from opinionflow.llm.components import components
-from opinionflow.llm.storage import landed, located, stored
+from opinionflow.llm.storage import landed, located, on_files, stored, without_rows
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -57,11 +57,15 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int)
                                          names=["holder", "fingerprint"])
 
 
+def place_key() -> Column:
+    return F.xxhash64("file", "row_index")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``holder`` (the row: ``no_id``, ``doc_id``, ``place``) and ``fingerprint`` of each row."""
-    rows = located(docs.select("doc_id", "text")).select(
+    rows = located(docs).select(
         F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"),
-                 F.xxhash64("file", "row_index").alias("place")).alias("holder"), "text")
+                 place_key().alias("place")).alias("holder"), "text")
     schema = StructType([rows.schema["holder"], StructField("fingerprint", LongType())])
     return rows.mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words), schema)
 
@@ -254,11 +258,11 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int
 
 def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of each group of near duplicates, with all columns; see :func:`near_copies`."""
-    placed = located(docs)
-    dropped = stored(near_copies(docs, shingle_words, radius).where("holder != first").select("holder.place"),
-                     "simhash-dropped")
-    own = F.xxhash64(placed["file"], placed["row_index"])
-    return placed.join(dropped, own == dropped["place"], "left_anti").select(*[placed[c] for c in docs.columns])
+    docs = on_files(docs)
+    dropped = near_copies(docs, shingle_words, radius).where("holder != first").select("holder.place")
+    places = located(docs).select("file", "row_index", place_key().alias("place"))
+    dropped = places.join(stored(dropped, "simhash-dropped"), "place").select("file", "row_index")
+    return without_rows(docs, stored(dropped, "simhash-places"))
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,15 +33,27 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def located(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``file`` and ``row_index``, the place where each row is stored.
-
-    Rows that were not read from Parquet files are written to the shared folder first.
-    """
+def on_files(docs: DataFrame) -> DataFrame:
+    """``docs``, written to the shared folder first if its rows were not read from Parquet files."""
     apply_session_defaults(docs.sparkSession)
-    names = [F.col(f"`{c}`") for c in docs.columns if c not in ("file", "row_index")]
-    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index")]
     try:
-        return docs.select(*names, *place)
+        docs.select("_metadata.row_index")
     except AnalysisException:
-        return stored(docs, "content").select(*names, *place)
+        return stored(docs, "content")
+    return docs
+
+
+def place() -> list[Column]:
+    """``file`` and ``row_index``, where each row of a table from :func:`on_files` is stored."""
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index")]
+
+
+def located(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each row, and its :func:`place`."""
+    return on_files(docs.select("doc_id", "text")).select("doc_id", "text", *place())
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs``, which must be on files, without the rows at ``dropped`` (``file``, ``row_index``)."""
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), *place())
+    return rows.join(dropped, ["file", "row_index"], "left_anti").select("doc.*")
