@@ -39,6 +39,25 @@ def kind(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
 
 
+#: Closes the array that a text is parsed in; anything after the text's first value displaces it.
+END = "end of value"
+
+
+def only_value(text: Column) -> Column:
+    """Parse text that is exactly one JSON value; null when more follows or it is not valid.
+
+    Spark's parser stops after the first value. Here the text is the first element of an array, and
+    the element after it must be the last, ``END``. The transform names the parsed array, so that it
+    is parsed once.
+    """
+    def first(parsed: Column) -> Column:
+        alone = ((F.try_variant_get(parsed, "$[1]", "string") == END)
+                 & F.try_variant_get(parsed, "$[2]", "variant").isNull())
+        return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))), first), F.lit(0))
+
+
 def as_object(v: Column) -> Column:
     """The value when it is a JSON object, else null."""
     return F.when(kind(v) == F.lit("OBJECT"), v)
@@ -53,7 +72,7 @@ def json_object(text: Column) -> Column:
 
     The object test looks at the first character, so the text is parsed once.
     """
-    return F.when(F.regexp_like(text, F.lit(OBJECT_START)), parse_json(text))
+    return F.when(F.regexp_like(text, F.lit(OBJECT_START)), only_value(text))
 
 
 def member(v: Column, name: str) -> Column:

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A post time on the wire: yyyy-MM-dd, then 'T' or a space, then HH:mm with
-# optional :ss and an optional fraction after the seconds. Read as UTC.
-POST_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?$"
-
 # Format of the arrival stamp put on a post: ISO date-time in whole seconds.
 STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
-# The same shape with the date and the time captured, keeping at most six
-# fraction digits (further digits are dropped).
+# A post time on the wire: yyyy-MM-dd, then 'T' or a space, then HH:mm with
+# optional :ss and fraction, read as UTC. Date and time are captured, with at
+# most six fraction digits (further digits are dropped).
 _POST_TIME_PARTS = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)"
                     r"(?:(?<=\.\d{6})\d+)?$")
 

@@ -32,7 +32,7 @@ def preview(rows: DataFrame, n: int = PREVIEW_ROWS, width: int = PREVIEW_WIDTH)
     """
     short = F.when(F.length("text") <= width, F.col("text")).otherwise(
         F.concat(F.substring("text", 1, width - 3), F.lit("...")))
-    ordered = rows.orderBy(F.col("id").cast("decimal(38,0)").asc_nulls_last(),
+    ordered = rows.orderBy(F.col("id").try_cast("decimal(38,0)").asc_nulls_last(),
                            F.col("path").asc_nulls_last(), F.col("text").asc_nulls_last(),
                            F.col("positive").asc_nulls_last())
     return ordered.limit(n).select("path", "id", "positive", short.alias("text_preview"))

@@ -58,18 +58,6 @@ def classify(lines: DataFrame) -> DataFrame:
                          R.text_member(data, "id").alias("id"), R.text_member(data, "text").alias("text"))
 
 
-def line_status(line: Column) -> Column:
-    """The status of a single feed line (see ``classify``)."""
-    obj = R.json_object(line)
-    data = R.as_object(R.member(obj, "data"))
-    return (F.when(F.regexp_like(line, F.lit(KEEPALIVE_PATTERN)), F.lit("keepalive"))
-            .when(obj.isNull(), F.lit("bad_json"))
-            .when(data.isNull(), F.lit("no_data"))
-            .when(~R.has_value(data, "id"), F.lit("no_id"))
-            .when(~R.has_value(data, "text"), F.lit("no_text"))
-            .otherwise(F.lit("ok")))
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """``line_no, received_at, line, status, id, text`` for each distinct line."""
     return classify(lines_once(lines))

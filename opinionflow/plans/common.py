@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from opinionflow.operators import model as M
-from opinionflow.session import apply_session_defaults, checkpoint_dir, join_path, path_exists, run_dir
+from opinionflow.session import apply_session_defaults, join_path, new_version, newest_version, run_dir, shared_dir
 from opinionflow.sources.corpus import training_rows
 from opinionflow.sources.tables import read_table
 
@@ -36,25 +36,25 @@ def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir if out_dir else run_dir(spark, label)
 
 
-def shared_model_path(spark: SparkSession, tables_dir: str, kind: str) -> str:
-    """Where the model trained from ``tables_dir`` is kept for scoring jobs."""
+def model_folder(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """Where the versions of a model of ``tables_dir`` are kept, for every application."""
     settings = f"{M.MAX_ITER}:{M.REG_PARAM}:{M.NUM_BUCKETS}"
     digest = hashlib.sha1(f"{tables_dir.rstrip('/')}|{settings}".encode("utf-8")).hexdigest()[:16]
-    return join_path(checkpoint_dir(spark), "models", f"{kind}-{digest}")
+    return join_path(shared_dir(spark), "models", f"{kind}-{digest}")
 
 
-def try_load(spark: SparkSession, path: str) -> PipelineModel | None:
-    """The model saved at ``path``, or None when nothing is saved there."""
-    return M.load(path) if path_exists(spark, join_path(path, "metadata")) else None
+def save_version(model: PipelineModel, folder: str) -> PipelineModel:
+    M.save(model, new_version(folder))
+    return model
 
 
-def sentiment_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
-    """The classifier trained on the corpus files: loaded if saved, else fitted
-    once, saved and loaded back."""
-    path = model_path or shared_model_path(spark, tables_dir, "corpus")
-    model = try_load(spark, path)
-    if model is None:
-        rows = training_rows(table(spark, tables_dir, "corpus_files"))
-        M.save(M.fit(rows), path)
-        model = M.load(path)
-    return model
+def train_sentiment_model(spark: SparkSession, tables_dir: str, folder: str | None = None) -> PipelineModel:
+    """Fit the classifier on the corpus files as they are now and save it as the newest version."""
+    model = M.fit(training_rows(table(spark, tables_dir, "corpus_files")))
+    return save_version(model, folder or model_folder(spark, tables_dir, "corpus"))
+
+
+def sentiment_model(spark: SparkSession, tables_dir: str, folder: str | None = None) -> PipelineModel:
+    """The newest saved classifier for scoring; trained first if there is none."""
+    newest = newest_version(spark, folder or model_folder(spark, tables_dir, "corpus"))
+    return M.load(newest) if newest else train_sentiment_model(spark, tables_dir, folder)

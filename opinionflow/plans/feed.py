@@ -126,7 +126,7 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
     model = sentiment_model(spark, tables_dir, model_path)
     store = document_store(spark, join_path(out, "store"), base=table(spark, tables_dir, "scored_docs"))
     docs = as_documents(M.score(model, first.select("id", "text", "timestamp")))
-    store.insert_if_absent(docs, store.next_batch())
+    store.insert_if_absent(docs, store.new_run())
     return RP.share(RP.flatten(store.read()))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from opinionflow.operators import corpus as C
 from opinionflow.operators import model as M
 from opinionflow.operators import topics as TP
-from opinionflow.plans.common import output_dir, sentiment_model, shared_model_path, table, try_load
-from opinionflow.session import join_path
+from opinionflow.plans.common import model_folder, output_dir, save_version, sentiment_model, table, train_sentiment_model
+from opinionflow.session import join_path, new_version
 from opinionflow.sources.corpus import training_rows
 
 
@@ -18,12 +18,12 @@ def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_model_train(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit (or load the saved) classifier and score its training rows.
+    """Fit the classifier on the current corpus files and score these rows.
 
-    The model is saved where scoring jobs load it; training accuracy is
+    The model is saved as the newest version where scoring jobs load it; training accuracy is
     printed. Returns ``path, id, positive, prediction``.
     """
-    model = sentiment_model(spark, tables_dir, model_path)
+    model = train_sentiment_model(spark, tables_dir, model_path)
     scored = M.score(model, _training(spark, tables_dir)).select("path", "id", "positive", "prediction")
     acc = M.training_accuracy(scored).first()
     print(f"training accuracy: {acc['accuracy']} over {acc['n_rows']} rows")
@@ -32,12 +32,12 @@ def sentiment_model_train(spark: SparkSession, tables_dir: str, model_path: str
 
 def training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``n_rows, n_positive, accuracy`` of the model on its training rows."""
-    model = sentiment_model(spark, tables_dir)
+    model = train_sentiment_model(spark, tables_dir)
     return M.training_accuracy(M.score(model, _training(spark, tables_dir)))
 
 
 def _numeric_id(col: str = "id"):
-    return F.col(col).cast("decimal(38,0)")
+    return F.col(col).try_cast("decimal(38,0)")
 
 
 def holdout_accuracy_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,27 +63,24 @@ def holdout_accuracy_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_export_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The classifier as ``bucket, weight`` rows (bucket -1: intercept), saved as Parquet."""
-    weights = M.export_weights(spark, sentiment_model(spark, tables_dir))
+    weights = M.export_weights(spark, train_sentiment_model(spark, tables_dir))
     out = output_dir(spark, out_dir, "model_export_weights")
-    weights.write.mode("errorifexists").parquet(join_path(out, "weights"))
-    return spark.read.parquet(join_path(out, "weights"))
+    version = new_version(join_path(out, "weights"))
+    weights.write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def model_top_weights(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The buckets pushing hardest to each class, with the corpus tokens in them."""
-    weights = M.export_weights(spark, sentiment_model(spark, tables_dir))
+    weights = M.export_weights(spark, train_sentiment_model(spark, tables_dir))
     tokens = C.distinct_token_buckets(table(spark, tables_dir, "corpus_files"))
     return M.top_weights(weights, tokens, n)
 
 
 def logistic_fit_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same regularised objective, minimised to convergence."""
-    path = shared_model_path(spark, tables_dir, "converged")
-    model = try_load(spark, path)
-    if model is None:
-        model = M.fit(_training(spark, tables_dir), max_iter=M.CONVERGED_MAX_ITER,
-                      tol=M.CONVERGED_TOL)
-        M.save(model, path)
+    model = M.fit(_training(spark, tables_dir), max_iter=M.CONVERGED_MAX_ITER, tol=M.CONVERGED_TOL)
+    save_version(model, model_folder(spark, tables_dir, "converged"))
     return M.export_weights(spark, model)
 
 

@@ -84,7 +84,7 @@ def scored_doc_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     docs = RP.export_documents(table(spark, tables_dir, "scored_docs"))
     out = output_dir(spark, out_dir, "scored_doc_export")
     index = UniqueTable(spark, join_path(out, "documents"), SEARCH_DOCUMENTS, "id")
-    index.insert_if_absent(docs, index.next_batch())
+    index.insert_if_absent(docs, index.new_run())
     return index.read()
 
 

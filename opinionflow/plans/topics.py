@@ -87,7 +87,7 @@ def store_insert_if_absent(spark: SparkSession, tables_dir: str, out_dir: str |
     first = TP.first_arrivals(TP.wrapped_posts(_log(spark, tables_dir)))
     scored = M.weights_margin(first, ["id"], "text", M.rule_weights(spark))
     new = as_documents(first.join(scored, "id"))
-    store.insert_if_absent(new, store.next_batch())
+    store.insert_if_absent(new, store.new_run())
     return flat_store(store.read())
 
 

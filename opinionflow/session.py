@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,8 @@ SESSION_DEFAULTS = {
     # A JSON object that repeats a key keeps its last value, as common JSON
     # readers do, instead of being rejected.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Probes of the store with the ids of a micro-batch reach its files' bloom filters.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "10001",
 }
 
 
@@ -77,6 +80,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder itself, the same for every application; Spark keeps the checkpoints of
+    each application in a folder of its own below it."""
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one run of a job under the shared folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
@@ -86,20 +95,30 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None if it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on the local disk or any Hadoop file system."""
-    loc = local_path(path)
-    if loc is not None:
-        return os.path.exists(loc)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """True when ``path`` exists; without a scheme it lies on the default file system."""
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def new_version(path: str) -> str:
+    """A new folder below ``path`` whose name sorts after those made before."""
+    return join_path(path, f"version={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}")
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version below ``path``, if there is one."""
+    fs, hpath = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return join_path(path, max(n for n in names if n.startswith("version="))) if any(
+        n.startswith("version=") for n in names) else None

@@ -9,27 +9,31 @@ routed to rejects instead of failing the job.
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinionflow.schemas import CORPUS_ELEMENT
-from opinionflow.session import join_path
+from opinionflow.session import new_version, newest_version
 
 JSON_OPTIONS = {"allowUnquotedControlChars": "true"}
-# Upper bound of rows per written corpus file; keeps every file (and the
-# array assembled for it in one task) bounded whatever the corpus size.
-ROWS_PER_FILE = 2000
+# Size of a written corpus file, and of the array assembled for it in one task.
+FILE_BYTES = 128 << 20
+# What an element takes besides its text.
+ELEMENT_BYTES = 50
 
 
 def parse_bodies(files: DataFrame) -> DataFrame:
-    """``path, elements`` where ``elements`` is null for unreadable bodies."""
-    return files.select(
-        "path",
-        F.from_json("body", T.ArrayType(CORPUS_ELEMENT), JSON_OPTIONS).alias("elements"))
+    """``path, elements`` where ``elements`` is null for unreadable bodies.
+
+    A body must be exactly one array. It is parsed as the first of two, the second of which is
+    empty; text after the body's array, or a body that is no array, would show there.
+    """
+    both = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(",[]]")),
+                       T.ArrayType(T.ArrayType(CORPUS_ELEMENT)), JSON_OPTIONS)
+    elements = F.transform(F.array(both), lambda parsed: F.when(
+        (F.size(parsed) == 2) & (F.size(F.get(parsed, F.lit(1))) == 0), F.get(parsed, F.lit(0))))
+    return files.select("path", F.get(elements, F.lit(0)).alias("elements"))
 
 
 def corpus_elements(files: DataFrame) -> DataFrame:
@@ -52,26 +56,28 @@ def training_rows(files: DataFrame) -> DataFrame:
     return corpus_elements(files).where(F.col("text").isNotNull() & F.col("positive").isNotNull())
 
 
-def write_corpus(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> str:
+def write_corpus(rows: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> str:
     """Replace the corpus at ``path`` with JSON array files of ``{id, text, positive}``.
 
     Each write is a new version folder ``version=<time>-<id>`` under
     ``path``; the newest version is the corpus (``read_corpus``), so the
-    previous one is replaced without deleting anything. Rows are cut into
-    shards of at most ``rows_per_file`` rows by their position inside their
-    input partition, so no count or global order is needed; each shard
-    becomes one file holding one JSON array. Returns the version folder.
+    previous one is replaced without deleting anything. The rows of each input
+    partition are cut into shards of about ``file_bytes`` by a running sum of
+    their sizes, so no global order is needed; each shard becomes one file
+    holding one JSON array. Returns the version folder.
     """
     shard = F.monotonically_increasing_id()
     elements = rows.select(
         F.struct(F.col("id").cast("string").alias("id"), F.col("text"),
                  F.col("positive").cast("int").alias("positive")).alias("e"),
-        (F.shiftright(shard, 33).alias("_part")),
-        F.floor((shard.bitwiseAND(F.lit((1 << 33) - 1))) / F.lit(rows_per_file)).alias("_slot"))
+        F.shiftright(shard, 33).alias("_part"), shard.alias("_at"))
+    written = Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.coalesce(F.octet_length("e.text"), F.lit(0)) + ELEMENT_BYTES
+    elements = elements.withColumn("_slot", F.floor(F.coalesce(F.sum(size).over(written), F.lit(0)) / F.lit(file_bytes)))
     arrays = (elements.groupBy("_part", "_slot")
               .agg(F.to_json(F.collect_list("e"), {"ignoreNullFields": "false"}).alias("value"))
               .select("value"))
-    version = join_path(path, f"version={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}")
+    version = new_version(path)
     (arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1)
      .option("compression", "none").text(version))
     return version
@@ -80,7 +86,5 @@ def write_corpus(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE)
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read the current corpus (newest version under ``path``), one row per
     array element."""
-    versions = (spark.read.format("text").option("basePath", path).load(path)
-                .select(F.col("version").cast("string")).distinct().agg(F.max("version")).first()[0])
     return (spark.read.schema(CORPUS_ELEMENT).options(**JSON_OPTIONS)
-            .option("multiLine", "true").json(join_path(path, f"version={versions}")))
+            .option("multiLine", "true").json(newest_version(spark, path)))

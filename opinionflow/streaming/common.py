@@ -2,17 +2,52 @@
 
 from __future__ import annotations
 
-from typing import Callable
+from contextlib import contextmanager
+from typing import Callable, Iterator
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from opinionflow.session import join_path
+from opinionflow.session import join_path, path_exists
 
 STOP_MESSAGE = "stopped after the requested number of micro-batches"
 
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # One memory limit for all state partitions on an executor.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Else each state partition reserves several megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream has written, without rows if that is nothing so far."""
+    nothing = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*nothing.columns) if path_exists(spark, path) else nothing
+
+
 class StopRequested(RuntimeError):
     """Raised inside a micro-batch to stop a query before that batch commits."""
 
@@ -46,7 +81,8 @@ def run_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], Non
         done["n"] += 1
 
     writer = stream.writeStream.foreachBatch(guarded).option("checkpointLocation", checkpoint)
-    return _run(writer, processing_time)
+    with settings(stream.sparkSession, STATE_SETTINGS):
+        return _run(writer, processing_time)
 
 
 def run_file_sink(stream: DataFrame, path: str, checkpoint: str,
@@ -56,7 +92,8 @@ def run_file_sink(stream: DataFrame, path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _run(writer, None)
+    with settings(stream.sparkSession, STATE_SETTINGS):
+        return _run(writer, None)
 
 
 def _run(writer, processing_time: str | None) -> StreamingQuery:

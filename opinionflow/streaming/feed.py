@@ -11,28 +11,20 @@ from opinionflow.plans.common import output_dir, table
 from opinionflow.plans import feed as feed_jobs
 from opinionflow.plans.feed import raw_topic_records
 from opinionflow.schemas import FEED_LINES
-from opinionflow.session import join_path, path_exists
-from opinionflow.sources.topic import land_replay, replay_stream
-from opinionflow.streaming.common import run_foreach_batch, write_batch
+from opinionflow.session import apply_session_defaults, join_path
+from opinionflow.sources.topic import landed_stream
+from opinionflow.streaming.common import read_output, run_foreach_batch, write_batch
 
-# Feed lines per micro-batch when replaying landed lines.
-LINES_PER_BATCH = 500
-# Copies of a feed line arrive close together; state for a line_no is kept
-# this long after its arrival time, then purged.
-DUPLICATE_HORIZON = "1 day"
+POSTS = "line_no bigint, id string, text string, timestamp string"
 
 
-def land_feed(spark: SparkSession, tables_dir: str, path: str, cap: int = LINES_PER_BATCH) -> int:
-    """Land the feed lines for replay in arrival (line) order."""
-    lines = table(spark, tables_dir, "feed_lines").select(*FEED_LINES.fieldNames())
-    return land_replay(lines, path, cap, order=("received_at", "line_no"))
+def distinct_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed lines as a stream, each ``line_no`` once however late it comes.
 
-
-def distinct_line_stream(spark: SparkSession, replay: str) -> DataFrame:
-    """Feed lines as a stream, each line_no once (copies share received_at)."""
-    return (replay_stream(spark, replay, FEED_LINES)
-            .withWatermark("received_at", DUPLICATE_HORIZON)
-            .dropDuplicates(["line_no", "received_at"]))
+    The numbers seen are state on disk that never expires.
+    """
+    apply_session_defaults(spark)
+    return landed_stream(spark, tables_dir, "feed_lines", FEED_LINES).dropDuplicates(["line_no"])
 
 
 def stream_keyword_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -44,9 +36,6 @@ def stream_keyword_filter(spark: SparkSession, tables_dir: str, out_dir: str | N
     Returns ``line_no, id, text, timestamp, tags``.
     """
     out = output_dir(spark, out_dir, "stream_keyword_filter")
-    replay = join_path(out, "replay")
-    if not path_exists(spark, replay):
-        land_feed(spark, tables_dir, replay)
     rules = table(spark, tables_dir, "match_rules").persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -62,13 +51,10 @@ def stream_keyword_filter(spark: SparkSession, tables_dir: str, out_dir: str | N
             matched.unpersist()
         classified.unpersist()
 
-    run_foreach_batch(distinct_line_stream(spark, replay), handle, join_path(out, "checkpoint"),
+    run_foreach_batch(distinct_line_stream(spark, tables_dir), handle, join_path(out, "checkpoint"),
                       max_batches=max_batches)
     rules.unpersist()
-    if not path_exists(spark, join_path(out, "matches")):
-        return spark.createDataFrame([], "line_no bigint, id string, text string, timestamp string, "
-                                         "tags array<string>")
-    return spark.read.parquet(join_path(out, "matches")).select("line_no", "id", "text", "timestamp", "tags")
+    return read_output(spark, join_path(out, "matches"), f"{POSTS}, tags array<string>")
 
 
 def interval_flush_stamp(spark: SparkSession, tables_dir: str, interval: str = "1 second",
@@ -81,8 +67,6 @@ def interval_flush_stamp(spark: SparkSession, tables_dir: str, interval: str = "
     ``released_at``.
     """
     out = output_dir(spark, out_dir, "interval_flush_stamp")
-    replay = join_path(out, "replay")
-    land_feed(spark, tables_dir, replay)
     released = join_path(out, "released")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -91,9 +75,9 @@ def interval_flush_stamp(spark: SparkSession, tables_dir: str, interval: str = "
         write_batch(posts.select("line_no", "id", "text", stamp(now).alias("timestamp"),
                                  now.alias("released_at")), released, batch_id)
 
-    run_foreach_batch(distinct_line_stream(spark, replay), handle, join_path(out, "checkpoint"),
+    run_foreach_batch(distinct_line_stream(spark, tables_dir), handle, join_path(out, "checkpoint"),
                       processing_time=interval)
-    return spark.read.parquet(released).select("line_no", "id", "text", "timestamp", "released_at")
+    return read_output(spark, released, f"{POSTS}, released_at timestamp")
 
 
 def feed_to_topic_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -106,9 +90,6 @@ def feed_to_topic_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
     ``line_no, id, text, timestamp``.
     """
     out = output_dir(spark, out_dir, "feed_to_topic_ingest")
-    replay = join_path(out, "replay")
-    if not path_exists(spark, replay):
-        land_feed(spark, tables_dir, replay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = FD.classify(batch).persist()
@@ -119,9 +100,9 @@ def feed_to_topic_ingest(spark: SparkSession, tables_dir: str, out_dir: str | No
         posts.unpersist()
         classified.unpersist()
 
-    run_foreach_batch(distinct_line_stream(spark, replay), handle, join_path(out, "checkpoint"),
+    run_foreach_batch(distinct_line_stream(spark, tables_dir), handle, join_path(out, "checkpoint"),
                       max_batches=max_batches)
-    return spark.read.parquet(join_path(out, "posts")).select("line_no", "id", "text", "timestamp")
+    return read_output(spark, join_path(out, "posts"), POSTS)
 
 
 # Reference SQL (DuckDB, tables as views): the keyword stream's final rows

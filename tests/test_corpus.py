@@ -44,7 +44,7 @@ def test_written_corpus_reads_back_exactly(spark, scratch):
     rows = spark.createDataFrame(
         [(str(i), f'quote " back \\ tab \t ctl \u0001 é 😀 {i}', i % 2) for i in range(25)] + [("99", "", 0)],
         "id string, text string, positive int")
-    write_corpus(rows, f"{scratch}/corpus", rows_per_file=4)
+    write_corpus(rows, f"{scratch}/corpus", file_bytes=400)
     back = read_corpus(spark, f"{scratch}/corpus")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
     # Writing again replaces the previous corpus instead of adding to it.

@@ -59,8 +59,8 @@ def test_store_with_base_reads_earlier_rows_in_place(spark, scratch):
     store = document_store(spark, f"{scratch}/based", base=old)
     new = spark.createDataFrame([("a", "new a", 1.0, "t9"), ("c", "new c", 0.0, "t2")],
                                 "id string, text string, prediction double, timestamp string")
-    store.insert_if_absent(as_documents(new), store.next_batch())
-    store.insert_if_absent(as_documents(new), store.next_batch())
+    store.insert_if_absent(as_documents(new), store.new_run())
+    store.insert_if_absent(as_documents(new), store.new_run())
     got = sorted(tuple(r) for r in flat_store(store.read()).collect())
     assert got == [("a", "old a", 0.0, "t1"), ("c", "new c", 0.0, "t2")]
     # Only the new document was written.

@@ -82,6 +82,6 @@ def test_feed_line_status(spark):
              '{"data": {"id": null, "text": "t"}}', '{"data": {"id": 1}}', '{"data": {"id": 1, "text": null}}',
              '{"data": {"id": 1, "text": "t"}}', '{"data": {"id": "1", "text": "t"}, "matching_rules": []}']
     df = spark.createDataFrame([(i, ln) for i, ln in enumerate(lines)], "n int, line string")
-    got = [r["s"] for r in df.select("n", FD.line_status(F.col("line")).alias("s")).orderBy("n").collect()]
+    got = [r["s"] for r in FD.classify(df).select("n", F.col("status").alias("s")).orderBy("n").collect()]
     assert got == ["keepalive", "keepalive", "keepalive", "bad_json", "bad_json", "no_data", "no_data",
                    "no_id", "no_id", "no_text", "no_text", "ok", "ok"]
