@@ -24,6 +24,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so a lost executor repeats nothing before it, and gives Spark the
     table's real size, so that it broadcasts a join side only when that is small.
     """
+    apply_session_defaults(df.sparkSession)
     path = run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
