@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     # A JSON object that repeats a key keeps its last value, as common JSON
     # readers do, instead of being rejected.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Texts may be long: a Python worker holds a batch of them at a time.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
     # Probes of the store with the ids of a micro-batch reach its files' bloom filters.
     "spark.sql.parquet.pushdown.inFilterThreshold": "10001",
 }

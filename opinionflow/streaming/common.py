@@ -20,7 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # One memory limit for all state partitions on an executor.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
     # Else each state partition reserves several megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
