@@ -46,12 +46,13 @@ def licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``doc_id``, ``licenses`` (sorted identifiers, empty if none) and ``all_text``, true if the whole
     text is a licence. Null and empty texts have none, and an empty table gives no rows.
     """
+    digests = stored(license_digests(known.where("text != ''")), "license-digests")
     rows = located(docs)
     lines = rows.select("file", "row_index", canonical_lines(text_or_empty()).alias("lines"))
     texts = F.array_distinct(F.concat(F.array(F.array_join("lines", " ")), F.col("lines")))
     found = (lines.select("file", "row_index", F.posexplode(texts).alias("at", "line"))
              .withColumn("digest", F.sha2("line", 256))
-             .join(license_digests(known.where("text != ''")), "digest")
+             .join(digests, "digest")
              .groupBy("file", "row_index")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("licenses"),
                   F.min("at").alias("at")))
@@ -62,5 +63,6 @@ def licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents carry which known licence?"""
-    known = spark.createDataFrame(LICENSE_TEXTS, "license_id string, text string")
+    texts = [F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("text")) for name, text in LICENSE_TEXTS]
+    known = spark.range(1).select(F.inline(F.array(*texts)))
     return licenses(landed(spark, tables_dir, "documents"), known)
