@@ -143,15 +143,14 @@ def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def match_tags(posts: DataFrame, rules: DataFrame, key: str = "line_no",
-               carry: tuple[str, ...] = ()) -> DataFrame:
-    """Tags of the rules each post matches: ``key, carry..., rule_set, tags``.
+def rule_matches(posts: DataFrame, rules: DataFrame, key: str = "line_no",
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each rule that each post matches: ``key, carry..., rule_set, rule_id, tag``.
 
     ``posts`` needs ``key``, ``rule_set`` and ``text``; ``rules`` are raw
-    match_rules rows. Rules without words are ignored; a post matching
-    several rules appears once, with its sorted distinct tags. ``carry``
-    names small per-post columns to keep (they ride along as grouping keys,
-    so no join back to the posts is needed).
+    match_rules rows. Rules without words are ignored. ``carry`` names small
+    per-post columns to keep (they ride along as grouping keys, so no join
+    back to the posts is needed).
     """
     r = rule_words(rules).where(F.size("words") > 0)
     rw = r.select("rule_set", "rule_id", "tag", F.size("words").alias("n_words"),
@@ -160,10 +159,19 @@ def match_tags(posts: DataFrame, rules: DataFrame, key: str = "line_no",
     keys = [key, *carry]
     pw = posts.select(*keys, "rule_set", F.explode(distinct_words(F.col("text"))).alias("word"))
     hits = pw.join(rw, ["rule_set", "word"])
-    per_rule = (hits.groupBy(*keys, "rule_set", "rule_id", "tag", "n_words")
-                .agg(F.count(F.lit(1)).alias("n_hit"))
-                .where(F.col("n_hit") == F.col("n_words")))
-    return (per_rule.groupBy(*keys, "rule_set")
+    return (hits.groupBy(*keys, "rule_set", "rule_id", "tag", "n_words")
+            .agg(F.count(F.lit(1)).alias("n_hit"))
+            .where(F.col("n_hit") == F.col("n_words")).drop("n_words", "n_hit"))
+
+
+def match_tags(posts: DataFrame, rules: DataFrame, key: str = "line_no",
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """Tags of the rules each post matches: ``key, carry..., rule_set, tags``.
+
+    A post matching several rules (see :func:`rule_matches`) appears once, with
+    its sorted distinct tags.
+    """
+    return (rule_matches(posts, rules, key, carry).groupBy(key, *carry, "rule_set")
             .agg(F.array_sort(F.collect_set("tag")).alias("tags")))
 
 
@@ -200,3 +208,44 @@ def daily_tag_counts(matched: DataFrame) -> DataFrame:
                              F.explode("tags").alias("tag"))
     return per_tag.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("n_posts"),
                                             F.countDistinct("id").alias("n_ids"))
+
+
+def reported_posts(lines: DataFrame) -> DataFrame:
+    """Posts whose line lists the rules that the feed service matched.
+
+    Returns ``line_no, received_at, text`` and ``reported``, the distinct ids in
+    ``matching_rules`` as strings. Lines without that list, or without a post's
+    id and text, are left out.
+    """
+    staged = lines_once(lines).withColumn("_obj", R.json_object(F.col("line")))
+    data = R.as_object(R.member(F.col("_obj"), "data"))
+    entries = F.try_variant_get(F.col("_obj"), "$.matching_rules", "array<variant>")
+    ids = F.transform(entries, lambda entry: F.try_variant_get(entry, "$.id", "string"))
+    posts = staged.select("line_no", "received_at", R.has_value(data, "id").alias("_id"),
+                          R.text_member(data, "text").alias("text"), F.array_distinct(ids).alias("reported"))
+    usable = F.col("_id") & F.col("text").isNotNull() & F.col("reported").isNotNull()
+    return R.where_parsed(posts, usable).drop("_id")
+
+
+def match_agreement(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule, the posts matched by the service and by our own matching.
+
+    ``posts`` come from :func:`reported_posts`. Both kinds of matches are brought
+    to one row per (post, rule) and then counted, so a rule that matches a large
+    share of all posts costs one row per task. Returns ``rule_id, rule_set,
+    n_both, n_service_only, n_own_only``, zeros for rules without a match.
+    """
+    named = F.explode("reported").alias("named")
+    service = (posts.select("line_no", named).withColumn("rule_id", F.col("named").try_cast("long"))
+               .where(F.col("rule_id").cast("string") == F.col("named"))
+               .select("line_no", "rule_id", F.lit(1).alias("service"), F.lit(0).alias("own")))
+    own = (rule_matches(with_active_set(posts.drop("reported"), rules), rules)
+           .select("line_no", "rule_id", F.lit(0).alias("service"), F.lit(1).alias("own")))
+    pairs = (service.unionByName(own).groupBy("line_no", "rule_id")
+             .agg(F.max("service").alias("service"), F.max("own").alias("own")))
+    counts = pairs.groupBy("rule_id").agg(
+        F.sum(F.col("service") * F.col("own")).alias("n_both"),
+        F.sum(F.col("service") * (1 - F.col("own"))).alias("n_service_only"),
+        F.sum(F.col("own") * (1 - F.col("service"))).alias("n_own_only"))
+    return rules.select("rule_id", "rule_set").join(counts, "rule_id", "left").fillna(
+        0, ["n_both", "n_service_only", "n_own_only"])

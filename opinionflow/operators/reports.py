@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinionflow.functions.records import where_parsed
-from opinionflow.functions.text import tokenize
+from opinionflow.functions.text import distinct_words, tokenize
 from opinionflow.functions.times import floor_time, parse_post_time
 
 # Candidate bucket widths of the automatic time axis, in seconds:
@@ -153,3 +153,49 @@ def export_documents(store: DataFrame) -> DataFrame:
     """``id, body``: the search document ``{"doc": {...}}`` as JSON text."""
     body = F.to_json(F.struct(F.col("doc").alias("doc")), {"ignoreNullFields": "false"})
     return store.select("id", body.alias("body"))
+
+
+def driver_terms(docs: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, the ``k`` words that set each class most apart from the other.
+
+    A post counts once per word. ``diff`` is the share of the day's negative
+    posts that hold the word minus that of its positive ones, in percent. Words
+    are ranked by the exact fraction (its numerator over the day's common
+    denominator), equal ones by code point. Each task keeps its own best ``k``
+    words of a day before they are ranked together.
+    """
+    posts = (docs.where(F.col("prediction").isin(0.0, 1.0) & F.col("tweet").isNotNull() & F.col("post_time").isNotNull())
+             .select(F.to_date("post_time").alias("day"), (F.col("prediction") == 0).cast("long").alias("negative"), "tweet"))
+    both = F.sum("negative"), F.sum(1 - F.col("negative"))
+    days = (posts.groupBy("day").agg(both[0].alias("all_negative"), both[1].alias("all_positive"))
+            .where((F.col("all_negative") > 0) & (F.col("all_positive") > 0)))
+    terms = (posts.select("day", "negative", F.explode(distinct_words(F.col("tweet"))).alias("word"))
+             .groupBy("day", "word").agg(both[0].alias("n_negative"), both[1].alias("n_positive")).join(days, "day"))
+
+    def crossed(n: str, total: str):
+        return F.col(n).cast("decimal(18,0)") * F.col(total).cast("decimal(18,0)")
+
+    apart = crossed("n_negative", "all_positive") - crossed("n_positive", "all_negative")
+    diff = F.lit(100.0) * (F.col("n_negative") / F.col("all_negative") - F.col("n_positive") / F.col("all_positive"))
+    sided = (terms.withColumn("apart", apart).where("apart != 0")
+             .withColumn("direction", F.when(F.col("apart") > 0, "negative").otherwise("positive")))
+    order = Window.partitionBy("day", "direction").orderBy(F.abs("apart").desc(), "word")
+    return (sided.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("day", "direction", "rank", "word", "n_negative", "n_positive", diff.alias("diff")))
+
+
+def vocabulary_drift(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Per day, how many tokens of the posts are not among ``known`` (``token``).
+
+    Tokens are counted per day first, so a very common one is a single row when
+    it meets the known ones. Days without tokens are absent.
+    """
+    tokens = tokenize(docs.where(F.col("tweet").isNotNull() & F.col("post_time").isNotNull()), "tweet")
+    counts = (tokens.select(F.to_date("post_time").alias("day"), F.explode("tokens").alias("token")).where("token != ''")
+              .groupBy("day", "token").agg(F.count(F.lit(1)).alias("n")))
+    seen = known.select("token").distinct().withColumn("seen", F.lit(True))
+    unseen = F.col("seen").isNull()
+    return (counts.join(seen, "token", "left").groupBy("day")
+            .agg(F.sum("n").alias("n_tokens"), F.sum(F.when(unseen, F.col("n")).otherwise(0)).alias("n_unseen"),
+                 F.count(F.when(unseen, 1)).alias("n_unseen_terms"))
+            .withColumn("pct_unseen", F.lit(100.0) * F.col("n_unseen") / F.col("n_tokens")))

@@ -234,3 +234,22 @@ def relay_losses(log: DataFrame) -> DataFrame:
     return (totals.join(missing, "hour", "left")
             .select("hour", F.col("n_raw").cast("long").alias("n_raw"),
                     F.coalesce(F.col("n_missing"), F.lit(0)).cast("long").alias("n_missing")))
+
+
+def store_differences(log: DataFrame, store: DataFrame) -> DataFrame:
+    """How each stored document compares with the first arrival of its id.
+
+    Arrivals are reduced to one row per id before they meet the store, with
+    partial minima per task. Returns ``id, n_records, status`` for each id of
+    either side; status: not_stored, not_on_log, text_differs, time_differs or
+    same.
+    """
+    first = F.min_by(F.struct("text", "timestamp"), F.struct(*ARRIVAL))
+    arrivals = wrapped_posts(log).groupBy("id").agg(F.count(F.lit(1)).alias("n_records"), first.alias("sent"))
+    status = (F.when(F.col("doc").isNull(), "not_stored")
+              .when(F.col("sent").isNull(), "not_on_log")
+              .when(~F.col("doc.tweet").eqNullSafe(F.col("sent.text")), "text_differs")
+              .when(~F.col("doc.timestamp").eqNullSafe(F.col("sent.timestamp")), "time_differs")
+              .otherwise("same"))
+    return arrivals.join(store.select("id", "doc"), "id", "full").select(
+        "id", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"), status.alias("status"))

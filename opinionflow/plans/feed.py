@@ -11,7 +11,7 @@ from opinionflow.operators import model as M
 from opinionflow.plans.bucket_sql import stand_in_margins_ctes
 from opinionflow.plans.common import materialize, output_dir, table
 from opinionflow.schemas import RAW_TOPIC
-from opinionflow.session import join_path
+from opinionflow.session import join_path, run_dir
 from opinionflow.sources.topic import append_log
 
 
@@ -82,6 +82,12 @@ def keyword_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.daily_tag_counts(active_rule_matches(spark, tables_dir))
 
 
+def rule_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does our keyword matching agree with the matches that the feed service reported?"""
+    posts = materialize(FD.reported_posts(_lines(spark, tables_dir)), run_dir(spark, "rule_match_audit"))
+    return FD.match_agreement(posts, _rules(spark, tables_dir))
+
+
 def tag_sentiment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily posts per tag and class, scored with the fixed stand-in weights."""
     posts = feed_posts(spark, tables_dir)
@@ -228,3 +234,31 @@ SELECT CAST(m.received_at AS DATE) AS day, tag, s.prediction, count(*) AS n
 FROM matches m JOIN scored s USING (line_no), unnest(m.tags) AS u(tag)
 GROUP BY ALL
 """
+
+RULE_MATCH_AUDIT_SQL = """
+WITH """ + _FEED_POSTS_SQL + """,
+listed AS (
+  SELECT line_no, json_extract(line, '$.matching_rules') AS reported FROM lines
+  WHERE json_valid(line) AND json_type(json_extract(line, '$.matching_rules')) = 'ARRAY'
+),
+service AS (
+  SELECT DISTINCT line_no, json_extract_string(e, '$.id') AS rule_id
+  FROM (SELECT line_no, unnest(json_extract(reported, '$[*]')) AS e FROM listed) JOIN posts USING (line_no)
+),
+own AS (
+  SELECT p.line_no, CAST(r.rule_id AS VARCHAR) AS rule_id
+  FROM post_words p JOIN listed USING (line_no) JOIN rules r
+    ON r.rule_set = (SELECT s.rule_set FROM sets s WHERE s.set_at <= p.received_at
+                     ORDER BY s.set_at DESC, s.rule_set DESC LIMIT 1)
+   AND len(r.words) > 0 AND list_has_all(p.words, r.words)
+),
+pairs AS (
+  SELECT coalesce(s.rule_id, o.rule_id) AS rule_id, s.line_no IS NOT NULL AS by_service, o.line_no IS NOT NULL AS by_us
+  FROM service s FULL JOIN own o ON s.line_no = o.line_no AND s.rule_id = o.rule_id
+)
+SELECT m.rule_id, m.rule_set, count(*) FILTER (WHERE by_service AND by_us) AS n_both,
+       count(*) FILTER (WHERE by_service AND NOT by_us) AS n_service_only,
+       count(*) FILTER (WHERE by_us AND NOT by_service) AS n_own_only
+FROM match_rules m LEFT JOIN pairs p ON p.rule_id = CAST(m.rule_id AS VARCHAR)
+GROUP BY m.rule_id, m.rule_set
+"""

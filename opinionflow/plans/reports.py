@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from opinionflow.operators import model as M
 from opinionflow.operators import reports as RP
+from opinionflow.operators.corpus import corpus_tokens
 from opinionflow.plans.common import output_dir, table
+from opinionflow.plans.corpus import _CORPUS_ROWS_SQL
 from opinionflow.session import join_path
 from opinionflow.sources.store import UniqueTable
 from opinionflow.functions.text import tokenize
@@ -49,6 +51,16 @@ def approx_top_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     return RP.top_tokens(_docs(spark, tables_dir), k)
 
 
+def sentiment_driver_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Which words set the negative posts of a day apart from its positive ones?"""
+    return RP.driver_terms(_docs(spark, tables_dir), k)
+
+
+def vocabulary_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each day's wording has the classifier never seen in training?"""
+    return RP.vocabulary_drift(_docs(spark, tables_dir), corpus_tokens(table(spark, tables_dir, "corpus_files")))
+
+
 def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenize(_docs(spark, tables_dir), "tweet").select("id", "tokens")
 
@@ -173,3 +185,44 @@ counts AS (SELECT token, count(*) AS n_est FROM flat WHERE token <> '' GROUP BY
 SELECT CAST(row_number() OVER (ORDER BY n_est DESC, token ASC) AS INTEGER) AS rank, token, n_est
 FROM counts ORDER BY n_est DESC, token ASC LIMIT 100
 """
+
+SENTIMENT_DRIVER_TERMS_SQL = """
+WITH """ + _DOCS_SQL + """,
+posts AS (
+  SELECT CAST(post_time AS DATE) AS day, prediction = 0 AS negative,
+         list_distinct(list_transform(regexp_extract_all(tweet, '[\\pL\\pN]+'), lambda x: lower(x))) AS words
+  FROM docs WHERE prediction IN (0, 1) AND tweet IS NOT NULL AND post_time IS NOT NULL
+),
+days AS (
+  SELECT day, count(*) FILTER (WHERE negative) AS n, count(*) FILTER (WHERE NOT negative) AS p
+  FROM posts GROUP BY day HAVING bool_or(negative) AND NOT bool_and(negative)
+),
+terms AS (
+  SELECT day, word, count(*) FILTER (WHERE negative) AS n_negative, count(*) FILTER (WHERE NOT negative) AS n_positive
+  FROM posts, unnest(words) AS u(word) GROUP BY day, word
+),
+sided AS (
+  SELECT *, n_negative * p - n_positive * n AS apart, CASE WHEN apart > 0 THEN 'negative' ELSE 'positive' END AS direction
+  FROM terms JOIN days USING (day) WHERE n_negative * p <> n_positive * n
+)
+SELECT day, direction, row_number() OVER (PARTITION BY day, direction ORDER BY abs(apart) DESC, word) AS rank, word,
+       n_negative, n_positive, 100.0 * (n_negative / n - n_positive / p) AS diff
+FROM sided QUALIFY rank <= 10
+"""
+
+VOCABULARY_DRIFT_REPORT_SQL = """
+WITH """ + _DOCS_SQL + """,
+""" + _CORPUS_ROWS_SQL + """,
+known AS (
+  SELECT DISTINCT unnest(string_split_regex(lower(text), '[ \\t\\n\\x0B\\f\\r]')) AS token
+  FROM corpus WHERE text IS NOT NULL AND positive IS NOT NULL
+),
+tokens AS (
+  SELECT CAST(post_time AS DATE) AS day, unnest(string_split_regex(lower(tweet), '[ \\t\\n\\x0B\\f\\r]')) AS token
+  FROM docs WHERE tweet IS NOT NULL AND post_time IS NOT NULL
+)
+SELECT day, count(*) AS n_tokens, count(*) FILTER (WHERE k.token IS NULL) AS n_unseen,
+       count(DISTINCT t.token) FILTER (WHERE k.token IS NULL) AS n_unseen_terms,
+       100.0 * count(*) FILTER (WHERE k.token IS NULL) / count(*) AS pct_unseen
+FROM tokens t LEFT JOIN known k USING (token) WHERE t.token <> '' GROUP BY day
+"""

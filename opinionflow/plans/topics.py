@@ -91,6 +91,11 @@ def store_insert_if_absent(spark: SparkSession, tables_dir: str, out_dir: str |
     return flat_store(store.read())
 
 
+def store_log_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which posts were never stored, and which documents differ from what first arrived?"""
+    return TP.store_differences(_log(spark, tables_dir), table(spark, tables_dir, "scored_docs"))
+
+
 def strict_posts(wrapped: DataFrame) -> DataFrame:
     """Parse envelopes and inner posts in FAILFAST mode.
 
@@ -300,3 +305,22 @@ relayed AS (SELECT DISTINCT id FROM readable WHERE topic = 'posts.wrapped' AND i
 SELECT hour, count(*) AS n_raw, count(*) FILTER (WHERE id NOT IN (SELECT id FROM relayed)) AS n_missing
 FROM raw GROUP BY hour
 """
+
+STORE_LOG_RECONCILE_SQL = """
+WITH """ + _RECORD_POSTS_SQL + """,
+arrivals AS (
+  SELECT json_extract_string(post, '$.id') AS id, json_extract_string(post, '$.text') AS text,
+         json_extract_string(post, '$.timestamp') AS sent_at,
+         row_number() OVER (PARTITION BY json_extract_string(post, '$.id') ORDER BY record_ts, partition, "offset") AS place,
+         count(*) OVER (PARTITION BY json_extract_string(post, '$.id')) AS n_records
+  FROM posts
+  WHERE topic = 'posts.wrapped' AND json_extract_string(post, '$.id') IS NOT NULL
+    AND json_extract_string(post, '$.text') IS NOT NULL
+),
+first AS (SELECT * FROM arrivals WHERE place = 1)
+SELECT coalesce(d.id, f.id) AS id, coalesce(n_records, 0) AS n_records,
+       CASE WHEN d.id IS NULL THEN 'not_stored' WHEN f.id IS NULL THEN 'not_on_log'
+            WHEN d.doc.tweet IS DISTINCT FROM f.text THEN 'text_differs'
+            WHEN d.doc.timestamp IS DISTINCT FROM f.sent_at THEN 'time_differs' ELSE 'same' END AS status
+FROM scored_docs d FULL JOIN first f ON d.id = f.id
+"""
