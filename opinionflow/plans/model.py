@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from opinionflow.operators import corpus as C
 from opinionflow.operators import model as M
 from opinionflow.operators import topics as TP
-from opinionflow.plans.common import model_folder, output_dir, save_version, sentiment_model, table, train_sentiment_model
-from opinionflow.session import join_path, new_version
+from opinionflow.plans.common import materialize, model_folder, output_dir, save_version, sentiment_model, table, train_sentiment_model
+from opinionflow.session import join_path, new_version, run_dir
 from opinionflow.sources.corpus import training_rows
 
 
@@ -61,6 +61,40 @@ def holdout_accuracy_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "majority_accuracy")
 
 
+#: Penalties that the tuning tries, and its folds.
+PENALTIES, FOLDS = (0.0001, 0.001, 0.01, 0.1), 5
+
+
+def model_tune_penalty(spark: SparkSession, tables_dir: str, penalties: tuple[float, ...] = PENALTIES,
+                       model_path: str | None = None) -> DataFrame:
+    """Choose the classifier's penalty by cross-validation, then fit and save it with the best one.
+
+    A row's fold is its id modulo 5, so copies of an id stay together; rows without a whole number as
+    id are left out. Ties go to the larger penalty. The model is saved under ``model_path``, by
+    default apart from the untuned one; scoring jobs load it when given that path. Returns
+    ``penalty, n_rows, accuracy, chosen``.
+    """
+    number = F.when(F.col("id").rlike("^-?[0-9]+$"), _numeric_id())
+    rows = _training(spark, tables_dir).select(
+        F.pmod(number, F.lit(FOLDS)).cast("int").alias("fold"), "text", "positive").where("fold is not null")
+    rows = materialize(rows, run_dir(spark, "model_tune_penalty"))
+    folds = [fold for (fold,) in rows.select("fold").distinct().collect()]  # five at most
+    results = []
+    for penalty in sorted(penalties):
+        n_rows = n_right = 0
+        for fold in folds:
+            model = M.fit(rows.where(F.col("fold") != fold), reg_param=penalty)
+            held = M.score(model, rows.where(F.col("fold") == fold)).agg(
+                F.count(F.lit(1)), F.count(F.when(F.col("prediction") == F.col("positive"), 1))).first()
+            n_rows, n_right = n_rows + held[0], n_right + held[1]
+        results.append((penalty, n_rows, n_right / n_rows if n_rows else None))
+    best = max(results, key=lambda r: (r[2] or 0.0, r[0]))[0]
+    if folds:
+        save_version(M.fit(rows, reg_param=best), model_path or model_folder(spark, tables_dir, "tuned"))
+    return spark.createDataFrame([(*r, r[0] == best) for r in results],
+                                 "penalty double, n_rows bigint, accuracy double, chosen boolean")
+
+
 def model_export_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The classifier as ``bucket, weight`` rows (bucket -1: intercept), saved as Parquet."""
     weights = M.export_weights(spark, train_sentiment_model(spark, tables_dir))

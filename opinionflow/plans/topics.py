@@ -11,8 +11,9 @@ from opinionflow.operators import topics as TP
 from opinionflow.plans.bucket_sql import stand_in_margins_ctes
 from opinionflow.plans.common import materialize, output_dir, table
 from opinionflow.schemas import POST, WRAPPED_TOPIC
-from opinionflow.session import join_path
+from opinionflow.session import join_path, run_dir
 from opinionflow.sources.store import as_documents, document_store, flat_store
+from opinionflow.sources.write_log import WriteLog
 
 # Instant used by the lag and follow jobs when none is given: the middle of
 # the landed month.
@@ -91,6 +92,17 @@ def store_insert_if_absent(spark: SparkSession, tables_dir: str, out_dir: str |
     return flat_store(store.read())
 
 
+def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lay out the landed writes as a store, compact it and read it back.
+
+    Returns ``run_id, batch_id, written_at, id, tweet, prediction, timestamp``.
+    """
+    store = WriteLog(spark, run_dir(spark, "store_compaction"))
+    store.add(table(spark, tables_dir, "store_writes"))
+    store.compact()
+    return store.documents()
+
+
 def store_log_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which posts were never stored, and which documents differ from what first arrived?"""
     return TP.store_differences(_log(spark, tables_dir), table(spark, tables_dir, "scored_docs"))
@@ -324,3 +336,8 @@ SELECT coalesce(d.id, f.id) AS id, coalesce(n_records, 0) AS n_records,
             WHEN d.doc.timestamp IS DISTINCT FROM f.sent_at THEN 'time_differs' ELSE 'same' END AS status
 FROM scored_docs d FULL JOIN first f ON d.id = f.id
 """
+
+STORE_COMPACTION_SQL = """
+SELECT run_id, batch_id, written_at, d.id AS id, d.tweet AS tweet, d.prediction AS prediction, d.timestamp AS timestamp
+FROM (SELECT run_id, batch_id, written_at, unnest(docs) AS d FROM store_writes)
+"""

@@ -66,6 +66,14 @@ SCORED_DOCS = T.StructType([
     T.StructField("doc", SCORED_DOC),
 ])
 
+# One finished write of a scoring stream and the documents that it stored.
+STORE_WRITES = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("written_at", T.TimestampType()),
+    T.StructField("docs", T.ArrayType(T.StructType([T.StructField("id", T.StringType()), *SCORED_DOC.fields]))),
+])
+
 # A post as published on the raw topic: all fields are strings on the wire.
 POST = T.StructType([
     T.StructField("id", T.StringType()),
@@ -80,6 +88,7 @@ TABLE_SCHEMAS = {
     "feed_lines": FEED_LINES,
     "topic_log": TOPIC_LOG,
     "scored_docs": SCORED_DOCS,
+    "store_writes": STORE_WRITES,
 }
 
 RAW_TOPIC = "posts.raw"

@@ -108,6 +108,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
@@ -118,9 +124,10 @@ def new_version(path: str) -> str:
     return join_path(path, f"version={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}")
 
 
-def newest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest version below ``path``, if there is one."""
+def newest_version(spark: SparkSession, path: str, finished: bool = False) -> str | None:
+    """The newest version below ``path``, if there is one; with ``finished``, the newest table that
+    was written to its end."""
     fs, hpath = _file_system(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return join_path(path, max(n for n in names if n.startswith("version="))) if any(
-        n.startswith("version=") for n in names) else None
+    versions = [join_path(path, n) for n in sorted(names, reverse=True) if n.startswith("version=")]
+    return next((v for v in versions if not finished or path_exists(spark, join_path(v, "_SUCCESS"))), None)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-PROJECT_TABLES = ["review_pages", "corpus_files", "match_rules", "feed_lines", "topic_log", "scored_docs"]
+PROJECT_TABLES = ["review_pages", "corpus_files", "match_rules", "feed_lines", "topic_log", "scored_docs", "store_writes"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from opinionflow.operators import model as M
+from opinionflow.session import newest_version
 
 GOOD = ["great", "fun", "love", "smooth", "best"]
 BAD = ["broken", "lag", "crash", "boring", "refund"]
@@ -89,3 +90,14 @@ def test_store_model_agreement_counts_each_post(spark, sf0001):
                      .withColumnRenamed("tweet", "text")).collect()
     assert sum(r["n_posts"] for r in got) == len(scored)
     assert sum(r["n_disagree"] for r in got) == sum(1 for r in scored if r["prediction"] != r["stored"])
+
+
+def test_tuning_chooses_the_most_accurate_penalty(spark, sf0001, scratch):
+    from opinionflow.plans.model import model_tune_penalty
+
+    rows = model_tune_penalty(spark, sf0001, penalties=(0.001, 0.1), model_path=scratch + "/tuned").collect()
+    best = max(rows, key=lambda r: (r["accuracy"], r["penalty"]))
+    assert [r["chosen"] for r in rows] == [r is best for r in rows]
+    assert len({r["n_rows"] for r in rows}) == 1
+    saved = newest_version(spark, scratch + "/tuned")
+    assert M.load(saved).stages[-1].getRegParam() == best["penalty"]
