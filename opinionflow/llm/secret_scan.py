@@ -29,7 +29,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 #: A run of base64 of at least 40 digits, over as many lines as it has.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])e[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 6, 20, 24
 OPENSSH = b"openssh-key-v1\0"
@@ -37,22 +37,27 @@ OPENSSH = b"openssh-key-v1\0"
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
+def der_span(data: bytes, at: int = 0) -> tuple[int, int] | None:
+    """Where the content of the DER value at ``at`` starts and ends, None if ``data`` doesn't hold it."""
+    if at + 2 > len(data):
+        return None
+    size, start = data[at + 1], at + 2
+    if size & 0x80:
+        n = size & 0x7F
+        if not 1 <= n <= 4 or start + n > len(data):
+            return None
+        size, start = int.from_bytes(data[start:start + n]), start + n
+    return (start, start + size) if start + size <= len(data) else None
+
+
 def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     """``(tag, content)`` of the DER values that fill ``data`` exactly, else None."""
     items, at = [], 0
     while at < len(data):
-        if at + 2 > len(data):
-            return None
-        tag, size, at = data[at], data[at + 1], at + 2
-        if size & 0x80:
-            n = size & 0x7F
-            if not 1 <= n <= 4 or at + n > len(data):
-                return None
-            size, at = int.from_bytes(data[at:at + n]), at + n
-        if at + size > len(data):
+        if not (span := der_span(data, at)):
             return None
-        items.append((tag, data[at:at + size]))
-        at += size
+        items.append((data[at], data[slice(*span)]))
+        at = span[1]
     return items
 
 
@@ -95,6 +100,20 @@ def _from_base64(text: str) -> bytes:
         return b""
 
 
+def base64_key_end(text: str, start: int, end: int) -> int | None:
+    """Where the private key ends that the base64 from ``start`` holds, None if it holds none.
+
+    A DER key states its length, so words in the lines after it neither hide it nor belong to it.
+    """
+    digits = re.sub(r"[\s=]", "", text[start:end])
+    data = _from_base64(digits[:-1] if len(digits) % 4 == 1 else digits)
+    if _is_openssh_key(data):
+        return end
+    if not (span := der_span(data)) or not _is_der_key(data[:span[1]]):
+        return None
+    return re.compile(rf"(?:\s*[A-Za-z0-9+/]){{{-(-span[1] * 4 // 3)}}}={{0,2}}").match(text, start).end()
+
+
 def is_signed_token(text: str) -> bool:
     """Header and claims must be JSON objects, and the header must name an algorithm."""
     try:
@@ -117,7 +136,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if longest >= MIN_HEX:
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
         found += [("token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-        found += [("key", *m.span()) for m in BASE64_KEY.finditer(text) if is_private_key(_from_base64(m[0]))]
+        found += [("key", m.start(), end) for m in BASE64_KEY.finditer(text) if (end := base64_key_end(text, *m.span()))]
         found += [("key", *m.span()) for m in HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
     order = {kind: k for k, kind in enumerate(PATTERN_KINDS + DECODED_KINDS)}
     return sorted(found, key=lambda span: (span[1], order[span[0]], span[2]))

@@ -155,7 +155,7 @@ def test_secrets_are_confirmed_by_structure():
     token = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (b'{"alg": "HS256"}', b'{"sub": 1}', b"signature"))
     text = f'é {coded}\n{coded[:-8]}\nPASSWORD = "abcdef" token=abc {token} {"ab" * 14} AKIA{"A1" * 8} {key.hex()}'
     found = [(kind, text[start:end]) for kind, start, end in secret_scan.secret_spans(text)]
-    assert ("key", coded) in [(kind, s.split("\n")[0]) for kind, s in found] or ("key", coded) in found
+    assert ("key", coded) in found
     assert ("token", token) in found and ("assign", 'PASSWORD = "abcdef') in found
     assert ("hex", "ab" * 14) in found and ("access", "AKIA" + "A1" * 8) in found and ("key", key.hex()) in found
     assert not [x for x in found if x == ("assign", "token=abc")]
@@ -163,6 +163,19 @@ def test_secrets_are_confirmed_by_structure():
     assert not secret_scan.is_private_key(key[:-1]) and not secret_scan.is_signed_token("eyJh.eyJh.x")
 
 
+def test_keys_end_where_their_length_says():
+    import base64
+    # A key made up for the test, without padding, so that only its length tells it from the words after it.
+    for size in (40, 41, 42):
+        key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([k]) * size) for k in range(1, 9)))
+        coded = base64.b64encode(key).decode()
+        lines = "\n".join(coded[k:k + 64] for k in range(0, len(coded), 64))
+        for text in (f"KEY={coded}\nAnd more", f"KEY={coded}\nA", f"é\n{lines}\nThe end", lines):
+            keys = [text[start:end] for kind, start, end in secret_scan.secret_spans(text) if kind == "key"]
+            assert keys in ([coded], [lines]), text
+        assert not [s for s in secret_scan.secret_spans(coded[:-8]) if s[0] == "key"]
+
+
 def test_secrets_of_all_rows(docs, rows, empty):
     assert secret_scan.secrets(docs).count() == len(rows)
     assert secret_scan.secrets(empty).count() == 0
