@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinionflow.llm.storage import landed
+from opinionflow.llm.storage import landed, stored
 
 #: Bounds of the training sample.
 SAMPLE_PAGES, SAMPLE_PAGE_CHARACTERS = 150, 20_000
@@ -265,10 +265,15 @@ def page_texts(pages: DataFrame, field: Field) -> DataFrame:
 
 def field_for(pages: DataFrame) -> Field:
     """A field trained on a sample of ``pages`` that depends on their ids alone: at most
-    ``SAMPLE_PAGES`` pages with an article and up to ``SAMPLE_PAGE_CHARACTERS`` characters."""
-    usable = pages.where(F.lower("html").contains("<article") & (F.length("html") <= SAMPLE_PAGE_CHARACTERS))
-    rows = usable.select(F.xxhash64("page_id").alias("key"), "html").orderBy("key", "html").limit(SAMPLE_PAGES).collect()
-    return trained_field([row["html"] for row in rows])
+    ``SAMPLE_PAGES`` pages with an article and up to ``SAMPLE_PAGE_CHARACTERS`` characters.
+
+    The sample is picked by hashes alone, so that no task sends pages that others then displace.
+    """
+    usable = pages.where(F.lower("html").contains("<article") & (F.length("html") <= SAMPLE_PAGE_CHARACTERS)).select(
+        F.xxhash64("page_id").alias("key"), F.xxhash64("html").alias("content"), "html")
+    chosen = stored(usable.select("key", "content").orderBy("key", "content").limit(SAMPLE_PAGES), "page-sample").distinct()
+    rows = usable.join(F.broadcast(chosen), ["key", "content"]).groupBy("key", "content").agg(F.min("html").alias("html")).collect()
+    return trained_field([row["html"] for row in sorted(rows)])
 
 
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
