@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from opinionflow.session import join_path, path_exists
 
-STOP_MESSAGE = "stopped after the requested number of micro-batches"
+STOP_MESSAGE = "stream stopped on purpose"
 
 
 STATE_SETTINGS = {
@@ -51,6 +51,9 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 class StopRequested(RuntimeError):
     """Raised inside a micro-batch to stop a query before that batch commits."""
 
+    def __init__(self, reason: str):
+        super().__init__(f"{STOP_MESSAGE}: {reason}")
+
 
 def batch_folder(base: str, batch_id: int) -> str:
     return join_path(base, f"batch_id={batch_id}")
@@ -76,7 +79,7 @@ def run_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], Non
 
     def guarded(df: DataFrame, batch_id: int) -> None:
         if max_batches is not None and done["n"] >= max_batches:
-            raise StopRequested(STOP_MESSAGE)
+            raise StopRequested(f"{max_batches} micro-batches are done")
         handler(df, batch_id)
         done["n"] += 1
 
