@@ -191,6 +191,21 @@ def test_licences_in_any_spelling(spark, empty):
     assert licenses.licenses(empty, known).count() == 0
 
 
+def test_only_the_copyright_statement_is_left_out(spark):
+    known = spark.createDataFrame(LICENSE_TEXTS, "license_id string, text string")
+    flat = " ".join(MIT.split())
+    cases = [("Copyright 2020 Someone. Released under the MIT License.", ["MIT"], True),
+             ("Copyright (c) 2019-2020 Some, Inc. All rights reserved. Released under the MIT License.", ["MIT"], True),
+             ("Copyright (c) 2020 Someone " + flat, ["MIT"], True),
+             ("MIT License Copyright (c) 2020 Someone " + flat, ["MIT"], True),
+             ("Copyright 2020 Someone. See the file AUTHORS.\n\n" + MIT, ["MIT"], False),
+             ("Copyright 2020 Someone. Not released under the MIT License.", [], False),
+             ("Copyright 2020 Someone. Some prose.\nReleased under the MIT License.", ["MIT"], False)]
+    docs = spark.createDataFrame([(k, case[0]) for k, case in enumerate(cases)], "doc_id int, text string")
+    got = {r["doc_id"]: (r["licenses"], r["all_text"]) for r in licenses.licenses(docs, known).collect()}
+    assert got == {k: case[1:] for k, case in enumerate(cases)}
+
+
 def test_fingerprints_follow_the_next_document(docs, rows, empty):
     got = span_hashes.fingerprints_with_next(docs).collect()
     assert len(got) == len(rows)
