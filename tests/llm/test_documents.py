@@ -191,6 +191,24 @@ def test_licences_in_any_spelling(spark, empty):
     assert licenses.licenses(empty, known).count() == 0
 
 
+def test_whole_licences_and_headers_however_broken(spark):
+    known = spark.createDataFrame(LICENSE_TEXTS, "license_id string, text string")
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_files")
+    texts = {name.removesuffix(".txt"): open(os.path.join(folder, name), encoding="utf-8").read() for name in os.listdir(folder)}
+    two = re.sub(r"(?s)3\. Neither.*?\n\n", "\n", texts["BSD-3-Clause"])
+    owned = texts["BSD-3-Clause"].replace("the copyright holder nor", "Someone Inc. nor")
+    cases = [(name, text) for name, text in [*texts.items(), ("BSD-2-Clause", two), ("BSD-3-Clause", owned)]]
+    cases += [(name, " ".join(text.split())) for name, text in cases]
+    headers = [("Apache-2.0", '# Copyright 2020 Someone\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n'
+                              "# you may not use this file except in compliance with the License.\n\nimport os"),
+               ("GPL-3.0", "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU "
+                           "General Public License as published by\n * the Free Software Foundation, either version 3 of the License, "
+                           "or\n * (at your option) any later version.\n *\n */\nint x;")]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(cases + headers)], "doc_id int, text string")
+    got = {r["doc_id"]: (r["licenses"], r["all_text"]) for r in licenses.licenses(docs, known).collect()}
+    assert got == {k: ([name], k < len(cases)) for k, (name, _) in enumerate(cases + headers)}
+
+
 def test_only_the_copyright_statement_is_left_out(spark):
     known = spark.createDataFrame(LICENSE_TEXTS, "license_id string, text string")
     flat = " ".join(MIT.split())
