@@ -28,8 +28,11 @@ ASSIGNMENT = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
-#: A run of base64 of at least 40 digits, over as many lines as it has.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Where a key in base64 may start: with the first bytes of its format and 40 digits in a row, after any line break.
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?=M[A-P]|b3BlbnNz)[A-Za-z0-9+/]{40}")
+#: A digit and what may part it from the one before: blanks and line breaks, also escaped ones.
+BASE64_DIGIT = r"(?:\s|\\+[nrt])*+[A-Za-z0-9+/]"
+BASE64_RUN = re.compile(f"(?:{BASE64_DIGIT})+")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])e[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 6, 20, 24
 OPENSSH = b"openssh-key-v1\0"
@@ -77,19 +80,24 @@ def _is_der_key(data: bytes) -> bool:
     return False
 
 
-def _is_openssh_key(data: bytes) -> bool:
-    """Cipher, derivation, its options, the number of keys, public keys and the private part."""
+def _openssh_end(data: bytes) -> int | None:
+    """Where an OpenSSH key ends: cipher, derivation, its options, the number of keys, public keys and the private part."""
     if not data.startswith(OPENSSH):
-        return False
-    at, fields = len(OPENSSH), 0
-    while at + 4 <= len(data):
-        at += 4 if fields == 3 else 4 + int.from_bytes(data[at:at + 4])
-        fields += 1
-    return at == len(data) and fields >= 6
+        return None
+    at, field, fields = len(OPENSSH), 0, 5
+    while field < fields and at + 4 <= len(data):
+        size = int.from_bytes(data[at:at + 4])
+        at += 4
+        if field == 3:
+            fields += size
+        else:
+            at += size
+        field += 1
+    return at if field == fields > 5 and at <= len(data) else None
 
 
 def is_private_key(data: bytes) -> bool:
-    return _is_der_key(data) or _is_openssh_key(data)
+    return _is_der_key(data) or _openssh_end(data) == len(data) > 0
 
 
 def _from_base64(text: str) -> bytes:
@@ -100,18 +108,35 @@ def _from_base64(text: str) -> bytes:
         return b""
 
 
-def base64_key_end(text: str, start: int, end: int) -> int | None:
-    """Where the private key ends that the base64 from ``start`` holds, None if it holds none.
+def _digits(text: str) -> str:
+    return re.sub(r"\s|\\+[nrt]", "", text)
+
 
-    A DER key states its length, so words in the lines after it neither hide it nor belong to it.
+def base64_key_end(text: str, start: int) -> int | None:
+    """Where the private key ends whose base64 starts at ``start``, None if there is none.
+
+    Keys state their length, so words or keys in the lines after them neither hide them nor belong to them.
     """
-    digits = re.sub(r"[\s=]", "", text[start:end])
-    data = _from_base64(digits[:-1] if len(digits) % 4 == 1 else digits)
-    if _is_openssh_key(data):
-        return end
-    if not (span := der_span(data)) or not _is_der_key(data[:span[1]]):
-        return None
-    return re.compile(rf"(?:\s*[A-Za-z0-9+/]){{{-(-span[1] * 4 // 3)}}}={{0,2}}").match(text, start).end()
+    if text.startswith("M", start):
+        head = _from_base64(text[start:start + 8])
+        long = head[1] & 0x7F if head[1] & 0x80 else 0
+        size = 2 + long + int.from_bytes(head[2:2 + long]) if long else 2 + head[1]
+        if long > 4 or size > len(text) - start:
+            return None
+    else:
+        digits = _digits(BASE64_RUN.match(text, start)[0])
+        if not (size := _openssh_end(_from_base64(digits[:len(digits) - (len(digits) % 4 == 1)]))):
+            return None
+    key = re.compile(f"((?:{BASE64_DIGIT}){{{-(-size * 4 // 3)}}})={{0,2}}").match(text, start)
+    return key.end() if key and is_private_key(_from_base64(_digits(key[1]))[:size]) else None
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    at = 0
+    while start := BASE64_KEY.search(text, at):
+        if end := base64_key_end(text, start.start()):
+            yield start.start(), end
+        at = end or start.end()
 
 
 def is_signed_token(text: str) -> bool:
@@ -136,7 +161,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if longest >= MIN_HEX:
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
         found += [("token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-        found += [("key", m.start(), end) for m in BASE64_KEY.finditer(text) if (end := base64_key_end(text, *m.span()))]
+        found += [("key", *span) for span in _base64_keys(text)]
         found += [("key", *m.span()) for m in HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
     order = {kind: k for k, kind in enumerate(PATTERN_KINDS + DECODED_KINDS)}
     return sorted(found, key=lambda span: (span[1], order[span[0]], span[2]))

@@ -176,6 +176,25 @@ def test_keys_end_where_their_length_says():
         assert not [s for s in secret_scan.secret_spans(coded[:-8]) if s[0] == "key"]
 
 
+def test_keys_of_several_lines_however_joined():
+    import base64
+    # Keys made up for the test: numbers without meaning in the right structure.
+
+    def field(content: bytes) -> bytes:
+        return len(content).to_bytes(4) + content
+
+    plain = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([k]) * 42) for k in range(1, 9)))
+    openssh = secret_scan.OPENSSH + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(b"p" * 51) + field(b"s" * 137)
+    for key in (plain, openssh):
+        coded = base64.b64encode(key).decode()
+        for gap in ("\n", "\r\n", "\n    ", "  \n", "\\n", "\\r\\n", " "):
+            lines = gap.join(coded[k:k + 64] for k in range(0, len(coded), 64))
+            for text in (f"-----BEGIN PRIVATE KEY-----{gap}{lines}{gap}-----END PRIVATE KEY-----", f"{lines}{gap}{lines}",
+                         f"{'Q' * 44}{gap}{lines}{gap}And more"):
+                keys = [text[start:end] for kind, start, end in secret_scan.secret_spans(text) if kind == "key"]
+                assert keys == [lines] * text.count(lines), (gap, text)
+
+
 def test_secrets_of_all_rows(docs, rows, empty):
     assert secret_scan.secrets(docs).count() == len(rows)
     assert secret_scan.secrets(empty).count() == 0
