@@ -24,15 +24,19 @@ ROUNDS = 10
 FIRST_DAY = "1800-01-01"
 DAY_HALVES = (1 << 8, 1 << 9)
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+#: A date's pseudonym is the first in its cycle on the same side of the 12th; all but one in 10**21 cycles get there in so many steps.
+DAY_STEPS = 100
+
+EMAIL = (r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?:[\p{L}\p{M}\p{N}-]{1,63}\.){1,8}"
+         r"(?:[A-Za-z]{2,24}|(?![A-Za-z])[\p{L}\p{M}]{2,24})")
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-DAY_FIRST_DATE = r"(?<![\d./])\d{2}(?<mark>[./])\d{2}\k<mark>\d{4}(?!\d)"
+NUMERIC_DATE = r"(?<![\d./])\d{2}(?<mark>[./])\d{2}\k<mark>\d{4}(?!\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
          r"|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)")
-ANY = "|".join([EMAIL, ISO_DATE, DAY_FIRST_DATE, SOCIAL, ADDRESS, CARD, PHONE])
+ANY = "|".join([EMAIL, ISO_DATE, NUMERIC_DATE, SOCIAL, ADDRESS, CARD, PHONE])
 
 
 def permuted(value: Column, high: Column, low: Column, key: str, kind: str) -> Column:
@@ -104,11 +108,25 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, form: str, key: str) -> Column:
+    """Days after the 12th stay after it, and others before: a date that can only be read month first
+    keeps that property, so its pseudonym is never that of a date written day first."""
     first = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first)
+    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first).cast("long")
     high, low = DAY_HALVES
-    moved = permuted(day.cast("long"), F.lit(high), F.lit(low), key, "date")
-    return F.when(day.between(0, high * low - 1), F.date_format(F.date_add(first, moved.cast("int")), form))
+
+    def date(number: Column) -> Column:
+        return F.date_add(first, number.cast("int"))
+
+    def step(number: Column) -> Column:
+        return permuted(number, F.lit(high), F.lit(low), key, "date")
+
+    def walked(start: Column) -> Column:
+        late = F.dayofmonth(date(start)) > 12
+        return F.aggregate(F.sequence(F.lit(2), F.lit(DAY_STEPS)), step(start), lambda number, _: F.when(
+            (F.dayofmonth(date(number)) > 12) == late, number).otherwise(step(number)))
+
+    moved = F.transform(F.array(day), walked)  # so that the date is read once
+    return F.when(day.between(0, high * low - 1), F.date_format(date(F.get(moved, F.lit(0))), form))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -121,7 +139,7 @@ def pseudonym(value: Column, key: str = DEFAULT_KEY) -> Column:
     """The pseudonym of a value found by ``ANY``; null if it turns out not to be valid."""
     return (F.when(value.contains("@"), _email(value, key))
             .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, "yyyy-MM-dd", key))
-            .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), _date(value, "dd/MM/yyyy", key))
+            .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.coalesce(_date(value, "dd/MM/yyyy", key), _date(value, "MM/dd/yyyy", key)))
             .when(value.rlike(r"^\d{2}[.]\d{2}[.]\d{4}$"), _date(value, "dd.MM.yyyy", key))
             .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), _in_place(value, _permuted_digits(_digits(value), key, "social")))
             .when(value.rlike(r"^\d{1,3}([.]\d{1,3}){3}$"), _address(value, key))

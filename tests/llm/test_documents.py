@@ -136,6 +136,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[3:] == texts[3:]
 
 
+def test_month_first_dates_and_letters_of_all_scripts(spark):
+    # Personal data made up for the test.
+    days = [f"{month:02}/{day}/{year}" for year in (1969, 1999) for month in range(1, 13) for day in range(13, 29)]
+    dates = [*days, *(f"{month:02}/{day:02}/1999" for month in range(1, 13) for day in range(1, 13)), "1999-12-31", "12/31/1999", "13/31/1999"]
+    mails = ["müller@example.com", "höller@example.com", "иван@пример.рф"]
+    docs = spark.createDataFrame([(" ".join(dates),), (" ".join(mails),)], "text string").coalesce(1)
+    moved, addresses = (r["text"].split() for r in pseudonyms.pseudonymised(docs, "key").collect())
+    assert len(set(moved)) == len(dates) and moved[-1] == dates[-1]
+    assert not [old for old, new in zip(dates[:-1], moved, strict=False) if old == new]
+    assert all(int(new[3:5]) > 12 for new in moved[:len(days)])
+    year, month, day = moved[-3].split("-")
+    assert moved[-2] == f"{month}/{day}/{year}"
+    assert len(set(addresses)) == 3 and all(re.fullmatch("[a-p]{16}@example.org", a) for a in addresses)
+
+
 def test_the_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     moved = spark.range(7 * 11).select(pseudonyms.permuted(F.col("id"), F.lit(7), F.lit(11), "key", "test").alias("x"))
