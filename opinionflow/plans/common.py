@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opinionflow.operators import model as M
 from opinionflow.session import apply_session_defaults, join_path, new_version, newest_version, run_dir, shared_dir
@@ -43,18 +44,36 @@ def model_folder(spark: SparkSession, tables_dir: str, kind: str) -> str:
     return join_path(shared_dir(spark), "models", f"{kind}-{digest}")
 
 
-def save_version(model: PipelineModel, folder: str) -> PipelineModel:
-    M.save(model, new_version(folder))
+#: What the save of a model leaves in its folder last.
+SAVED = "seen/_SUCCESS"
+
+
+def save_version(model: PipelineModel, folder: str, seen: int | None = None) -> PipelineModel:
+    """Save ``model`` as the newest version below ``folder``, with the state of the files that it has seen."""
+    version = new_version(folder)
+    M.save(model, version)
+    spark = SparkSession.active()
+    spark.createDataFrame([(seen,)], "state bigint").coalesce(1).write.parquet(join_path(version, "seen"))
     return model
 
 
+def files_state(rows: DataFrame) -> int:
+    """A number that changes with the files of a landed table: their names, sizes and times."""
+    files = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0))).first()[0]
+
+
 def train_sentiment_model(spark: SparkSession, tables_dir: str, folder: str | None = None) -> PipelineModel:
     """Fit the classifier on the corpus files as they are now and save it as the newest version."""
-    model = M.fit(training_rows(table(spark, tables_dir, "corpus_files")))
-    return save_version(model, folder or model_folder(spark, tables_dir, "corpus"))
+    files = table(spark, tables_dir, "corpus_files")
+    seen = files_state(files)
+    return save_version(M.fit(training_rows(files)), folder or model_folder(spark, tables_dir, "corpus"), seen)
 
 
 def sentiment_model(spark: SparkSession, tables_dir: str, folder: str | None = None) -> PipelineModel:
-    """The newest saved classifier for scoring; trained first if there is none."""
-    newest = newest_version(spark, folder or model_folder(spark, tables_dir, "corpus"))
-    return M.load(newest) if newest else train_sentiment_model(spark, tables_dir, folder)
+    """The classifier of the current corpus for scoring: the newest saved one, trained again if the corpus
+    files have changed since. From a ``folder`` of the caller's choice, the newest one as it is."""
+    newest = newest_version(spark, folder or model_folder(spark, tables_dir, "corpus"), SAVED)
+    if newest and (folder or spark.read.parquet(join_path(newest, "seen")).first()[0] == files_state(table(spark, tables_dir, "corpus_files"))):
+        return M.load(newest)
+    return train_sentiment_model(spark, tables_dir, folder)

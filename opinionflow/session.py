@@ -124,10 +124,15 @@ def new_version(path: str) -> str:
     return join_path(path, f"version={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}")
 
 
-def newest_version(spark: SparkSession, path: str, finished: bool = False) -> str | None:
-    """The newest version below ``path``, if there is one; with ``finished``, the newest table that
-    was written to its end."""
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders directly below ``path`` that start with ``prefix``."""
     fs, hpath = _file_system(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    versions = [join_path(path, n) for n in sorted(names, reverse=True) if n.startswith("version=")]
-    return next((v for v in versions if not finished or path_exists(spark, join_path(v, "_SUCCESS"))), None)
+    return [n for n in names if n.startswith(prefix)]
+
+
+def newest_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest version below ``path`` that was written to its end, if there is one. ``marker`` is what
+    its writer leaves there last."""
+    versions = [join_path(path, n) for n in sorted(folder_names(spark, path, "version="), reverse=True)]
+    return next((v for v in versions if path_exists(spark, join_path(v, marker))), None)

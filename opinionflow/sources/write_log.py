@@ -37,7 +37,7 @@ class WriteLog:
 
     def _listed(self) -> DataFrame | None:
         """The writes in the newest complete version."""
-        version = newest_version(self.spark, self.finished_path, finished=True)
+        version = newest_version(self.spark, self.finished_path)
         return self.spark.read.parquet(version) if version else None
 
     def _loose(self) -> DataFrame:
@@ -56,7 +56,7 @@ class WriteLog:
     def documents(self) -> DataFrame:
         """All documents with their write: ``run_id, batch_id, written_at, id, tweet, prediction, timestamp``."""
         loose = self._loose().select(*WRITE, F.inline("docs"))
-        version = newest_version(self.spark, self.finished_path, finished=True)
+        version = newest_version(self.spark, self.finished_path)
         if not version:
             return loose
         name = version.rpartition("/")[2]

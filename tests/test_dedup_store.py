@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 import random
 
 from pyspark.sql import functions as F
 
 from opinionflow.operators import topics as TP
 from opinionflow.schemas import SCORED_DOCS, TOPIC_LOG
+from opinionflow.sources import store as store_module
 from opinionflow.sources.store import as_documents, document_store, flat_store
 
 T0 = dt.datetime(2026, 3, 1)
@@ -80,3 +82,53 @@ def test_relay_losses_equal_brute_force(spark):
     log = spark.createDataFrame(raw + wrapped, TOPIC_LOG)
     got = {r["hour"]: (r["n_raw"], r["n_missing"]) for r in TP.relay_losses(log).collect()}
     assert got == {T0: (3, 1), T0 + dt.timedelta(hours=1): (1, 0), T0 + dt.timedelta(hours=2): (1, 1)}
+
+
+def test_a_write_opens_few_files_however_many_came_before(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN", 3)
+    monkeypatch.setattr(store_module, "PART_ROWS", 20)
+    store, truth, run = document_store(spark, f"{scratch}/many"), {}, 5 * store_module.RUN_WRITES
+    rng, opened = random.Random(4), []
+    for k in range(40):
+        if k % 7 == 3:  # a micro-batch without posts
+            continue
+        ids = {f"p{rng.randint(0, 150)}" for _ in range(5)}
+        rows = spark.createDataFrame([(i, f"text {k}", 1.0, None) for i in ids], "id string, text string, prediction double, timestamp string")
+        for again in range(1 + (k % 5 == 0)):  # some writes are repeated after a restart
+            store = document_store(spark, f"{scratch}/many") if again else store
+            store.insert_if_absent(as_documents(rows), run + k, small=k % 2 == 0)
+        truth = {i: f"text {k}" for i in ids} | truth
+        opened.append(len(store.folders()))
+    assert {r["id"]: r["tweet"] for r in flat_store(store.read()).collect()} == truth
+    assert store.read().count() == len(truth) and max(f.parts for f in store.folders()) > 1
+    assert max(opened) <= 3 * 4
+    for k in (0, 20, 39):
+        assert {r["doc"]["tweet"] for r in store.batch_rows(run + k).collect()} <= {f"text {k}"}
+
+
+def test_folders_of_a_long_run():
+    """Which folders are left after each of 5,000 writes, by the rule that merges them."""
+    folders: set = set()
+    for k in range(5000):
+        for level in range(4):
+            width = store_module.FAN ** (level + 1)
+            done = {f for f in folders if f.level == level and f.first // width < k // width}
+            folders = folders - done | {store_module.Folder(1, level + 1, f.first // width * width) for f in done}
+        folders.add(store_module.Folder(1, 0, k))
+        assert len(folders) <= 4 * store_module.FAN
+        assert not any(f.covers(g) for f in folders for g in folders) if k % 500 == 0 else True
+    assert sum(store_module.FAN ** f.level for f in folders) == 5000
+
+
+def test_an_unfinished_merge_changes_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN", 2)
+    store = document_store(spark, f"{scratch}/stopped")
+    rows = [spark.createDataFrame([(f"p{k}", (f"text {k}", 1.0, None))], SCORED_DOCS) for k in range(3)]
+    for k in (0, 1):
+        store.insert_if_absent(rows[k], k, small=True)
+    half = f"{scratch}/stopped/{store_module.Folder(0, 1, 0).name}/part=0"
+    rows[0].write.parquet(half)  # what a stopped merge leaves: rows, but no mark that they are complete
+    (pathlib.Path(half) / "_SUCCESS").unlink()
+    assert sorted(r["id"] for r in store.read().collect()) == ["p0", "p1"]
+    store.insert_if_absent(rows[2], 2, small=True)
+    assert sorted(r["id"] for r in store.read().collect()) == ["p0", "p1", "p2"]

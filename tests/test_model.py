@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from opinionflow.operators import model as M
+from opinionflow.plans.common import SAVED
 from opinionflow.session import newest_version
 
 GOOD = ["great", "fun", "love", "smooth", "best"]
@@ -99,5 +100,5 @@ def test_tuning_chooses_the_most_accurate_penalty(spark, sf0001, scratch):
     best = max(rows, key=lambda r: (r["accuracy"], r["penalty"]))
     assert [r["chosen"] for r in rows] == [r is best for r in rows]
     assert len({r["n_rows"] for r in rows}) == 1
-    saved = newest_version(spark, scratch + "/tuned")
+    saved = newest_version(spark, scratch + "/tuned", SAVED)
     assert M.load(saved).stages[-1].getRegParam() == best["penalty"]

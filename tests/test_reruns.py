@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from opinionflow.functions.records import json_object
 from opinionflow.plans import model, reviews, topics
 from opinionflow.plans.common import sentiment_model
+from opinionflow.schemas import TOPIC_LOG
 from opinionflow.session import path_exists
-from opinionflow.sources.corpus import corpus_elements, read_corpus
+from opinionflow.sources.corpus import corpus_elements, read_corpus, write_corpus
 from opinionflow.streaming import feed as stream_feed
 from opinionflow.streaming import scoring
 from opinionflow.streaming import topics as stream_topics
@@ -106,3 +109,28 @@ def test_a_path_without_scheme_lies_on_the_default_file_system(spark, scratch):
         assert path_exists(spark, "/shared") and not path_exists(spark, scratch)
     finally:
         conf.set("fs.defaultFS", before or "file:///")
+
+
+def test_unfinished_versions_do_not_count(spark, scratch):
+    rows = spark.createDataFrame([("1", "fine", 1), ("2", "awful", 0)], "id string, text string, positive int")
+    write_corpus(rows, os.path.join(scratch, "corpus"))
+    os.makedirs(os.path.join(scratch, "corpus", "version=99999999999999-000000000"))  # a write that stopped at once
+    assert read_corpus(spark, os.path.join(scratch, "corpus")).count() == 2
+    body = '[{"id": 1, "text": "fine", "positive": 1}, {"id": 2, "text": "awful", "positive": 0}]'
+    spark.createDataFrame([("app=1/a.json", body)], "path string, body string").write.parquet(os.path.join(scratch, "corpus_files.parquet"))
+    models = os.path.join(scratch, "models")
+    trained = sentiment_model(spark, scratch, models)
+    os.makedirs(os.path.join(models, "version=99999999999999-000000000", "metadata"))
+    assert sentiment_model(spark, scratch, models).stages[-1].coefficients == trained.stages[-1].coefficients
+
+
+def test_posts_are_scored_by_a_model_of_the_current_corpus(spark, scratch):
+    post = json.dumps({"id": "a", "text": "fine fine", "timestamp": "2026-03-01T00:00:00"})  # a post made up for the test
+    spark.createDataFrame([(None, json.dumps({"message": post}).encode(), "posts.wrapped", 0, 0, dt.datetime(2026, 3, 1))], TOPIC_LOG).write.parquet(
+        os.path.join(scratch, "topic_log.parquet"))
+    for good in (1, 0, 0):
+        body = "[" + ",".join(f'{{"id": {k}, "text": "{("fine", "awful")[k % 2]}", "positive": {good ^ k % 2}}}' for k in range(20)) + "]"
+        spark.createDataFrame([("app=1/a.json", body)], "path string, body string").write.mode("overwrite").parquet(
+            os.path.join(scratch, "corpus_files.parquet"))
+        spark.catalog.clearCache()
+        assert [tuple(r) for r in model.batch_score_posts(spark, scratch).collect()] == [("a", "fine fine", "2026-03-01T00:00:00", float(good))]
