@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 #: Bounds of the training sample: documents of each language, characters of each document, bytes
 #: of each dictionary.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 400, 1000, 110_000
+SAMPLE_GROUPS = 1000
 LEVEL = 5
 #: Bytes compressed at a time: each part is held against the dictionary, not against the text
 #: before it.
@@ -42,13 +43,16 @@ def plain(text: str) -> bytes:
 def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from a sample of ``labelled`` (``doc_id``, ``text``,
     ``lang``) that depends on the ids alone. The driver gets ``SAMPLE_CHARACTERS`` characters of at
-    most ``SAMPLE_DOCUMENTS`` documents of each language."""
+    most ``SAMPLE_DOCUMENTS`` documents of each language: of rows with one id, one excerpt counts."""
     key = F.xxhash64("doc_id")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key", "doc_id"))
-    chosen = (labelled.where("lang is not null").select("lang", key.alias("key"), "doc_id")
-              .withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS).select("lang", "doc_id").distinct())
-    excerpts = (labelled.where("text != ''").join(stored(chosen, "language-sample"), ["lang", "doc_id"])
-                .select("lang", key.alias("key"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")))
+    chosen = labelled.where("lang is not null").select("lang", key.alias("key"), "doc_id").distinct()
+    # First among those of a like hash, so that no task ranks a whole language.
+    for group in (["lang", F.pmod("key", F.lit(SAMPLE_GROUPS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("key", "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS).drop("place")
+    excerpts = (labelled.where("text != ''").join(stored(chosen.drop("key"), "language-sample"), ["lang", "doc_id"])
+                .groupBy("lang", key.alias("key"), "doc_id").agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
+                .select("lang", "key", "text"))
     samples: dict[str, list[bytes]] = {}
     for row in sorted(excerpts.collect()):
         samples.setdefault(row["lang"], []).append(plain(row["text"]))
@@ -101,7 +105,8 @@ def languages(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored. Returns ``doc_id``,
     ``held_out``, ``lang_pred``, ``score`` (0 to 1) and ``accepted``, false where the margin is
     narrow. Null texts and texts without a letter are ``und``, as are all if no row has a language;
-    an empty table gives no rows.
+    of equally likely languages the first by alphabet counts. Repeated rows are judged like any
+    others; an empty table gives no rows.
     """
     samples = language_samples(docs.where(~held_out() & F.col("doc_id").isNotNull()))
     return classified(docs, samples, "doc_id").select(

@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from opinionflow.llm.storage import landed, stored
 
@@ -30,6 +31,8 @@ SEQUENCE_LENGTH = 1024
 END_ID = 2
 #: Ranks of the byte-level vocabulary, in the folder of tokenizer files.
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for a slower tokenizer that takes any text.
+TOKENIZER = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
@@ -169,9 +172,17 @@ def _encoding(folder: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+
+
 def token_ids(text: str | None, folder: str, end_id: int = END_ID) -> np.ndarray:
     """The document's ids, then ``end_id``; a null text is empty."""
-    ids = _encoding(folder).encode(text or "", allowed_special="all", disallowed_special=())
+    try:
+        ids = _encoding(folder).encode(text or "", allowed_special="all", disallowed_special=())
+    except ValueError:  # a run of very many blanks is too long for its pattern
+        ids = _tokenizer(folder).encode(text, add_special_tokens=False).ids
     return np.array([*ids, end_id], dtype="<u4")
 
 

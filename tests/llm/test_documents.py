@@ -352,3 +352,75 @@ def test_languages_of_held_out_documents(docs, rows, empty):
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert language.languages(empty).count() == language.with_clear_language(empty).count() == 0
     assert language.with_clear_language(docs).columns == docs.columns
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "é \t" + "\t" * 700_000 + " x", "x" * 500_000])
+def test_ids_of_very_long_runs(text):
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert packing.token_ids(text, folder).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
+def plain_permutation(value: int, high: int, low: int, key: str, kind: str) -> int:
+    a, b, a_size, b_size = *divmod(value, low), high, low
+    for turn in range(1, 11):
+        noise = int(hashlib.sha256(f"{key}:{kind}:{turn}:{a_size}:{b}".encode()).hexdigest()[:15], 16)
+        a, b, a_size, b_size = b, (a + noise) % a_size, b_size, a_size
+    return a * b_size + b
+
+
+def replaced(spark, values: list[str]) -> list[str]:
+    docs = spark.createDataFrame([(k, f"<{v}>") for k, v in enumerate(values)], "doc_id int, text string")
+    return [r["text"][1:-1] for r in pseudonyms.pseudonymised(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_pseudonyms_of_numbers_follow_the_plain_permutation(spark):
+    # Social security and phone numbers made up for the test.
+    rng = random.Random(6)
+    social = [f"{rng.choice((1, 400, 665, 899)):03}-{rng.randint(1, 99):02}-{rng.randint(1, 9999):04}" for _ in range(300)]
+    valid = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
+    for old, new in zip(social, replaced(spark, social), strict=True):
+        digits = old.replace("-", "")
+        while True:
+            digits = f"{plain_permutation(int(digits), 10**4, 10**5, 'key', 'social'):09}"
+            wanted = f"{digits[:3]}-{digits[3:5]}-{digits[5:]}"
+            if valid.fullmatch(wanted):
+                break
+        assert new == wanted, old
+    singapore, paris, york, plain = replaced(spark, ["+65 6123 4567", "+33 1 23 45 67 89", "+1 212-555-0187", "212-555-0187"])
+    assert singapore.replace(" ", "") == f"+65{plain_permutation(61234567, 10**4, 10**4, 'key', 'phone'):08}"
+    assert paris.startswith("+33 ") and paris != "+33 1 23 45 67 89" and york == f"+1 {plain}"
+
+
+def test_pseudonyms_of_accounts_addresses_and_early_dates(spark):
+    # Account numbers from public examples; addresses and dates made up for the test.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR1420041010050500013M02606", "DE88 3704 0044 0532 0130 00"]
+    moved = replaced(spark, [*accounts, accounts[0].replace(" ", "")])
+    for old, new in zip(accounts[:3], moved, strict=False):
+        turned = new.replace(" ", "")[4:] + new[:4]
+        assert int("".join(str(int(c, 36)) for c in turned)) % 97 == 1 and new != old
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+    assert moved[3] == accounts[3] and moved[4] == moved[0].replace(" ", "")
+    import ipaddress
+    addresses = ["2001:db8::8a2e:370:7334", "2001:0db8:0:0:0:8a2e:0370:7334", "fe80::1", "2001:db8::8a2e:370:7335"]
+    new = replaced(spark, [*addresses, "std::vector", "12:30:45", "1:2:3:4:5:6:7::8:9"])
+    assert new[0] == new[1] and len(set(new[:4])) == 3 and not set(new[:4]) & set(addresses)
+    assert all(ipaddress.IPv6Address(a) for a in new[:4]) and new[4:6] == ["std::vector", "12:30:45"]
+    dates = ["1799-12-31", "0850-02-03", "2158-12-30", "9999-12-31", "9000-01-01"]
+    new = replaced(spark, dates)
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\d", d) for d in new) and not set(new) & set(dates)
+
+
+def test_pseudonyms_of_odd_tables(spark, empty):
+    assert pseudonyms.pseudonymised(empty).count() == 0
+    row = (1, "123-45-6789", "x")  # a number made up for the test
+    rows = pseudonyms.pseudonymised(spark.createDataFrame([row, row], "doc_id int, text string, n_replaced string")).collect()
+    assert rows[0] == rows[1] and rows[0]["n_replaced"] == 1
+
+
+def test_one_id_on_half_the_rows_gives_one_excerpt(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 5)
+    rows = [(7, f"wort {k}", "de") for k in range(300)] + [(100 + k, f"word {k}", "de") for k in range(300)]
+    samples = language.language_samples(spark.createDataFrame(rows, "doc_id int, text string, lang string").repartition(6))
+    assert len(re.findall("wor[dt]", samples["de"].decode())) == 5
