@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 from html.parser import HTMLParser
@@ -32,12 +33,12 @@ LAYOUTS = 5
 EPOCHS = 8
 LEARNING_RATE, DECAY = 0.5, 1e-4
 
-#: Elements that run within a line of text.
+#: Elements that run within a line of text. So does everything in a formula.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template title svg math iframe object select textarea".split())
+SILENT = frozenset("script style noscript template title svg iframe object select textarea".split())
 #: An element that ends where another of its kind begins.
 UNCLOSED = frozenset("p li dt dd tr td th option".split())
 
@@ -50,6 +51,13 @@ ARTICLE_OPENINGS = ["article", "main", "div", "section", 'div class="content"',
                     'div id="story"', 'div class="text"', 'article class="post"', 'div role="main"']
 ARTICLE = re.compile(r"<article\b[^>]*>(.*?)(?:</article\s*>|\Z)", re.S | re.I)
 PARAGRAPH = re.compile(r"<p\b[^>]*>", re.I)
+WHOLE_PARAGRAPH = re.compile(r"<p\b[^>]*>((?:(?!</?p\b).)*)</p\s*>", re.S | re.I)
+#: What a paragraph of an article may look like instead: around it all, and around each of its sentences.
+ARTICLE_FORMS = [("<ul>", "<li>{}</li>", "</ul>"), ("<ol>", "<li>{}</li>", "</ol>"), ("<ul>", "<li><p>{}</p></li>", "</ul>"),
+                 ("<table><tbody>", "<tr><td>{}</td></tr>", "</tbody></table>"), ("<table><tr>", "<td>{}</td>", "</tr></table>"),
+                 ("<blockquote><p>", "{}", "</p></blockquote>"), ("<pre><code>", "{}\n", "</code></pre>"),
+                 ("<figure><img src=a.png><figcaption>", "{}", "</figcaption></figure>"), ("<dl>", "<dt>{}</dt>", "</dl>"),
+                 ("<section>", "<div>{}</div>", "</section>"), ("<details><summary>", "{}", "</summary></details>"), ("<h3>", "{}", "</h3>")]
 
 
 class Block(NamedTuple):
@@ -58,23 +66,47 @@ class Block(NamedTuple):
     label: int | None
 
 
+class Element(NamedTuple):
+    tag: str
+    features: tuple[str, ...]
+    label: int | None  # its own or that of the nearest element around it
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...], int | None]] = []  # tag, features, label
-        self.silent: list[str] = []
+        self.open: list[Element] = []
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.around: Counter[str] = Counter()  # their features
+        self.silent: list[str] = []  # an element without text, and those open within it
+        self.formulas = 0
         self.parts: list[str] = []
         self.linked, self.links = 0, 0
 
+    def push(self, element: Element) -> None:
+        self.open.append(element)
+        self.tags[element.tag] += 1
+        self.around.update(element.features)
+
+    def pop(self) -> str:
+        element = self.open.pop()
+        self.tags[element.tag] -= 1
+        for feature in element.features:
+            self.around[feature] -= 1
+            if not self.around[feature]:
+                del self.around[feature]
+        return element.tag
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent or tag in SILENT:
-            if tag in SILENT:
+            if tag not in VOID:
                 self.silent.append(tag)
             return
         if tag == "br":
             self.parts.append(" ")
-        if tag in INLINE:
+        self.formulas += tag == "math"
+        if tag in INLINE or self.formulas:
             self.links += tag == "a"
             return
         if tag == "br":
@@ -83,12 +115,13 @@ class _BlockParser(HTMLParser):
         if tag in VOID:
             return
         # A paragraph ends before any block; lists and tables hold their own rows.
-        if self.open and (self.open[-1][0] == "p" or tag in UNCLOSED and self.open[-1][0] == tag):
-            self.open.pop()
+        if self.open and (self.open[-1].tag == "p" or tag in UNCLOSED and self.open[-1].tag == tag):
+            self.pop()
         named = dict(attrs)
         words = re.findall(r"[a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role", "itemprop")).lower())
         label = named.get("data-main")
-        self.open.append((tag, (f"in {tag}", *(f"named {w}" for w in words)), None if label is None else int(label == "1")))
+        outer = self.open[-1].label if self.open else None
+        self.push(Element(tag, (f"in {tag}", *(f"named {w}" for w in words)), outer if label is None else int(label == "1")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in SILENT:
@@ -97,19 +130,25 @@ class _BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.pop()
-            return
-        if tag in INLINE:
+            if tag in self.silent:
+                while self.silent.pop() != tag:
+                    pass
+                return
+            if not self.tags[tag]:
+                return
+            self.silent.clear()  # an element around it ends, so it was never closed
+        self.formulas -= tag == "math" and self.formulas > 0
+        if tag in INLINE or tag == "math":
             self.links -= tag == "a" and self.links > 0
             return
-        if tag in VOID:
+        if self.formulas and self.tags[tag]:
+            self.formulas = 0
+        if tag in VOID or self.formulas:
             return
         self.flush()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
+        if self.tags[tag]:
+            while self.pop() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -120,11 +159,9 @@ class _BlockParser(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = {f for _, features, _ in self.open for f in features}
-            label = next((x for _, _, x in reversed(self.open) if x is not None), None)
-            around |= {f"as {self.open[-1][0] if self.open else 'text'}", f"length {min(len(text), 999).bit_length()}",
-                       f"linked {min(2, 2 * self.linked // len(text))}", f"sentence {text[-1] in '.!?:'}", f"mark {'©' in text}"}
-            self.blocks.append(Block(text, tuple(sorted(around)), label))
+            around = {*self.around, f"as {self.open[-1].tag if self.open else 'text'}", f"length {min(len(text), 999).bit_length()}",
+                      f"linked {min(2, 2 * self.linked // len(text))}", f"sentence {text[-1] in '.!?:'}", f"mark {'©' in text}"}
+            self.blocks.append(Block(text, tuple(sorted(around)), self.open[-1].label if self.open else None))
         self.parts, self.linked, self.links = [], 0, 0
 
 
@@ -212,7 +249,8 @@ class Field:
 
 def marked_layouts(pages: Iterable[str], layouts: int = LAYOUTS, seed: int = 0) -> Iterator[str]:
     """Training pages from landed ones: each as it is, with its article marked, and in ``layouts``
-    other forms, with furniture that holds sentences of other pages' articles."""
+    other forms, with furniture that holds sentences of other pages' articles, and with lists, tables and
+    the like within the article."""
     rng = random.Random(seed)
     articles = [(page, m) for page in pages if (m := ARTICLE.search(page))]
     texts = [" ".join(b.text for b in page_blocks(m[1])).split(". ") for _, m in articles]
@@ -224,15 +262,24 @@ def marked_layouts(pages: Iterable[str], layouts: int = LAYOUTS, seed: int = 0)
         inner = "".join(rng.choice(("<p>{}</p>", "<div>{}</div>", '<a href="#">{}</a>', "{}", "<h3>{}</h3>")).format(x) for x in lines)
         return f'<{tag}{named} data-main="0">{inner}</{tag}>'
 
+    def reformed(paragraph: re.Match) -> str:
+        if rng.random() < 0.6:
+            return paragraph[0]
+        before, each, after = rng.choice(ARTICLE_FORMS)
+        sentences = re.split(r"(?<=[.!?])\s+", paragraph[1].strip())
+        if rng.random() < 0.5:  # short items, such as those of menus
+            sentences = [" ".join(x.split()[:rng.randint(1, 5)]).rstrip(".") for x in sentences]
+        return before + " ".join(each.format(x) for x in sentences) + after
+
     for page, m in articles:
         yield f'<div data-main="0">{page[:m.start()]}<article data-main="1">{m[1]}</article>{page[m.end():]}'
         for _ in range(layouts):
-            opening = rng.choice(ARTICLE_OPENINGS)
-            starts = [p.start() for p in PARAGRAPH.finditer(m[1])] or [0]
-            cut = rng.choice(starts) if rng.random() < 0.3 else len(m[1])
+            opening, article = rng.choice(ARTICLE_OPENINGS), WHOLE_PARAGRAPH.sub(reformed, m[1])
+            starts = [p.start() for p in PARAGRAPH.finditer(article)] or [0]
+            cut = rng.choice(starts) if rng.random() < 0.3 else len(article)
             inside = furniture() if rng.random() < 0.6 else ""
             before, after = ("".join(furniture() for _ in range(rng.randint(0, 4))) for _ in range(2))
-            yield (f'<body data-main="0">{before}<{opening} data-main="1">{m[1][:cut]}{inside}{m[1][cut:]}'
+            yield (f'<body data-main="0">{before}<{opening} data-main="1">{article[:cut]}{inside}{article[cut:]}'
                    f"</{opening.split()[0]}>{after}")
 
 
@@ -257,7 +304,7 @@ def page_texts(pages: DataFrame, field: Field) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row of ``pages``.
 
     ``pages`` needs these and ``html``; other columns are ignored. Null and empty pages, and pages
-    without main text, have an empty text; an empty table gives no rows.
+    without main text, have an empty text. Repeated rows get equal texts; an empty table gives no rows.
     """
     return pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html").mapInArrow(
         partial(_text_batches, field=field), "page_id bigint, url string, text string")
@@ -267,16 +314,19 @@ def field_for(pages: DataFrame) -> Field:
     """A field trained on a sample of ``pages`` that depends on their ids alone: at most
     ``SAMPLE_PAGES`` pages with an article and up to ``SAMPLE_PAGE_CHARACTERS`` characters.
 
-    The sample is picked by hashes alone, so that no task sends pages that others then displace.
+    The sample is picked by hashes alone, so that no task sends pages that others then displace. Pages
+    none of which has a usable article are an error; no pages give a field that finds nothing.
     """
     usable = pages.where(F.lower("html").contains("<article") & (F.length("html") <= SAMPLE_PAGE_CHARACTERS)).select(
         F.xxhash64("page_id").alias("key"), F.xxhash64("html").alias("content"), "html")
     chosen = stored(usable.select("key", "content").orderBy("key", "content").limit(SAMPLE_PAGES), "page-sample").distinct()
     rows = usable.join(F.broadcast(chosen), ["key", "content"]).groupBy("key", "content").agg(F.min("html").alias("html")).collect()
+    if not rows and not pages.where("html != ''").isEmpty():
+        raise ValueError("no page has an article to learn from; pass a field that was trained on other pages")
     return trained_field([row["html"] for row in sorted(rows)])
 
 
-def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main text of all landed pages."""
+def extract_page_texts(spark: SparkSession, tables_dir: str, field: Field | None = None) -> DataFrame:
+    """The main text of all landed pages, found by ``field`` or by one that is trained on them."""
     pages = landed(spark, tables_dir, "pages")
-    return page_texts(pages, field_for(pages)).withColumn("n_chars", F.length("text").cast("long"))
+    return page_texts(pages, field or field_for(pages)).withColumn("n_chars", F.length("text").cast("long"))

@@ -58,3 +58,58 @@ def test_viterbi_finds_the_best_labelling():
                 + sum(field.pairs[a][b] for a, b in zip(labels, labels[1:], strict=False)))
 
     assert tuple(field.decode(blocks)) == max(product((0, 1), repeat=len(blocks)), key=score)
+
+
+def article_text(html: str) -> str:
+    """The text of a landed page's article, by plain patterns."""
+    article = re.search(r"(?s)<article\b[^>]*>(.*?)</article>", html)[1]
+    article = re.sub(r"(?s)<(script|style|aside|nav|form)\b.*?</\1>", " ", article)
+    return " ".join(unescape(re.sub(r"</?(?:b|i|a|em|strong|span)\b[^>]*>", "", article).replace("<", " <")).replace(">", "> ").split())
+
+
+def test_whole_text_of_every_landed_page(spark, data_root):
+    got = {r["page_id"]: r for r in page_text.extract_page_texts(spark, os.path.join(data_root, "sf0.01")).collect()}
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).collect()
+    assert len(got) == len(rows)
+    for row in rows:
+        wanted = " ".join(re.sub(r"<[^>]*>", " ", article_text(row["html"])).split())
+        assert got[row["page_id"]]["text"] == wanted, row["page_id"]
+        assert got[row["page_id"]]["n_chars"] == len(wanted) and got[row["page_id"]]["url"] == row["url"]
+
+
+# Pages made up for the test: what an article may hold besides paragraphs.
+PARTS = {
+    "<ul><li>Take two large eggs from the fridge.</li><li>Beat them well for a minute.</li></ul>": "Take two large eggs from the fridge. Beat them well for a minute.",
+    "<ul><li>Eggs</li><li>Flour</li><li>Milk</li></ul>": "Eggs Flour Milk",
+    "<ol><li>First we go there.<li>Then we go back.</ol>": "First we go there. Then we go back.",
+    "<table><tr><th>Year</th><th>Rain</th></tr><tr><td>1999</td><td>12 mm</td></tr></table>": "Year Rain 1999 12 mm",
+    "<blockquote><p>To be or not to be.</p></blockquote>": "To be or not to be.",
+    "<pre><code>x = 1\ny = 2</code></pre>": "x = 1 y = 2",
+    "<figure><img src=a.png><figcaption>The old bridge.</figcaption></figure>": "The old bridge.",
+    "<p>The area is <math><mrow><mi>x</mi><mo> </mo><mtext>squared</mtext></mrow></math> here.</p>": "The area is x squared here.",
+    "<svg><title>chart</svg><p>A line after a broken drawing.</p>": "A line after a broken drawing.",
+    "<div><svg><g></div><p>A line after one that never ends.</p>": "A line after one that never ends.",
+    "<template><div>no</div></template><p>A line after a template.</p>": "A line after a template.",
+}
+
+
+@pytest.mark.parametrize("part", PARTS)
+def test_articles_keep_all_their_parts(field, part):
+    before, after = "The first paragraph of the story says what it is about.", "The last paragraph ends the story as it should."
+    page = f"""<html><body><nav class="menu"><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>
+    <article><h1>A story</h1><p>{before}</p>{part}<p>{after}</p></article>
+    <aside class="sidebar"><ul><li>Popular posts</li></ul></aside><footer><p>© 2020 Someone</p></footer></body></html>"""
+    assert page_text.main_text(page, field) == f"A story {before} {PARTS[part]} {after}"
+
+
+def test_deep_and_repeated_pages(spark, field):
+    import time
+    deep = "<article>" + "<div>" * 20_000 + "<p>At the bottom.</p>" + "</div>" * 20_000 + "<p>At the top.</p></article>"
+    began = time.monotonic()
+    assert [b.text for b in page_text.page_blocks(deep)] == ["At the bottom.", "At the top."] and time.monotonic() - began < 5
+    rows = [(1, "u", "<p>x</p>", "y"), (1, "u", "<p>x</p>", "y"), (2, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, text string")
+    got = sorted(map(tuple, page_text.page_texts(pages, field).collect()))
+    assert got[0] == got[1] and got[2] == (2, None, "")
+    with pytest.raises(ValueError, match="article"):
+        page_text.field_for(pages)
