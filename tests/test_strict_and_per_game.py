@@ -60,12 +60,15 @@ def test_each_game_has_a_model_of_its_own(spark, sf0001, scratch):
     fitted = [app_id for app_id, rows in got.items() if len({positive for _, positive, _ in rows}) == 2]
     assert fitted
     for app_id, rows in got.items():
-        model = reviews.game_model(spark, sf0001, app_id)
+        weights = reviews.game_model(spark, sf0001, app_id)
         if app_id in fitted:
-            own = M.score(model, corpus.where(F.col("app_id") == app_id)).select("id", "positive", "prediction")
-            assert sorted(map(tuple, own.collect()), key=str) == rows
+            own = corpus.where(F.col("app_id") == app_id)
+            alone = M.score(M.fit(own), own).select("id", "positive", "prediction")  # the same fit for one game
+            assert sorted(map(tuple, alone.collect()), key=str) == rows
+            loaded = M.weights_margin(own.dropDuplicates(["id"]), ["id"], "text", weights).select("id", "prediction")
+            assert set(map(tuple, loaded.collect())) <= {(i, p) for i, _, p in rows}
         else:
-            assert model is None and all(positive == prediction for _, positive, prediction in rows)
+            assert weights is None and all(positive == prediction for _, positive, prediction in rows)
     # Without the other games, nothing changes for this one.
     alone = os.path.join(scratch, "one-game")
     pages = spark.read.parquet(os.path.join(sf0001, "review_pages.parquet")).where(F.col("app_id") == fitted[0])
