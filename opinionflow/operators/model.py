@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Tokenizer
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +87,27 @@ def score(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFr
     return out.select(*keep)
 
 
+def calibrate(model: PipelineModel, rows: DataFrame) -> PipelineModel:
+    """``model`` with one more stage that corrects its probabilities by isotonic regression on ``rows``.
+
+    The stage adds ``calibrated``: of all functions that never fall as the model's probability rises, the one
+    closest to the votes. Without rows the model stays as it is.
+    """
+    if rows.isEmpty():
+        return model
+    judged = model.transform(rows.withColumn("label", F.col("positive").cast("double")))
+    isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="label", predictionCol="calibrated")
+    return PipelineModel([*model.stages, isotonic.fit(judged.select("probability", "label"))])
+
+
+def probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``p_raw``, the probability of a positive text, and ``p``, the calibrated one."""
+    judged = model.transform(rows)
+    raw = F.unwrap_udt("probability")["values"][1]
+    better = F.col("calibrated") if "calibrated" in judged.columns else raw
+    return judged.select(*rows.columns, raw.alias("p_raw"), better.alias("p"))
+
+
 def training_accuracy(scored: DataFrame) -> DataFrame:
     """Rows, positives and the share predicted right, as one row."""
     return scored.agg(

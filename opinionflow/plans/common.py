@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialized_in(folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """:func:`materialize` for tables that are named within ``folder``."""
+    return lambda df, name: materialize(df, join_path(folder, name))
+
+
 def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """The job's output folder: the one given, else a new one for this run."""
     return out_dir if out_dir else run_dir(spark, label)

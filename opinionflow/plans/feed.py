@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from opinionflow.functions.records import encode_post
 from opinionflow.operators import feed as FD
 from opinionflow.operators import model as M
+from opinionflow.operators.near_misses import near_misses
 from opinionflow.plans.bucket_sql import stand_in_margins_ctes
-from opinionflow.plans.common import materialize, output_dir, table
+from opinionflow.plans.common import materialize, materialized_in, output_dir, table
 from opinionflow.schemas import RAW_TOPIC
 from opinionflow.session import join_path, run_dir
 from opinionflow.sources.topic import append_log
@@ -88,6 +89,11 @@ def rule_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.match_agreement(posts, _rules(spark, tables_dir))
 
 
+def rule_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts that miss a keyword rule by one misspelled word: what do the rules lose, and which spellings are missing?"""
+    return near_misses(feed_posts(spark, tables_dir), _rules(spark, tables_dir), materialized_in(run_dir(spark, "rule_near_misses")))
+
+
 def tag_sentiment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily posts per tag and class, scored with the fixed stand-in weights."""
     posts = feed_posts(spark, tables_dir)
@@ -262,3 +268,24 @@ SELECT m.rule_id, m.rule_set, count(*) FILTER (WHERE by_service AND by_us) AS n_
 FROM match_rules m LEFT JOIN pairs p ON p.rule_id = CAST(m.rule_id AS VARCHAR)
 GROUP BY m.rule_id, m.rule_set
 """
+
+RULE_NEAR_MISSES_SQL = """
+WITH """ + _FEED_POSTS_SQL + """,
+active AS (
+  SELECT p.line_no, p.id, p.words, (SELECT s.rule_set FROM sets s WHERE s.set_at <= p.received_at
+                                    ORDER BY s.set_at DESC, s.rule_set DESC LIMIT 1) AS rule_set
+  FROM post_words p
+),
+pairs AS (
+  SELECT a.*, r.rule_id, list_filter(r.words, lambda w: NOT list_contains(a.words, w)) AS missing
+  FROM active a JOIN rules r ON r.rule_set = a.rule_set AND len(r.words) > 0
+),
+near AS (
+  SELECT line_no, rule_id, id, missing[1] AS word,
+         list_sort(list_filter(words, lambda w: levenshtein(w, missing[1]) = 1)) AS found
+  FROM pairs WHERE len(missing) = 1
+)
+SELECT line_no, rule_id, id, word, found,
+       line_no NOT IN (SELECT line_no FROM pairs WHERE len(missing) = 0) AS lost
+FROM near WHERE len(found) > 0
+"""

@@ -95,6 +95,26 @@ def model_tune_penalty(spark: SparkSession, tables_dir: str, penalties: tuple[fl
                                  "penalty double, n_rows bigint, accuracy double, chosen boolean")
 
 
+def calibrated_probabilities(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Turn the classifier's scores into probabilities that can be taken at their word.
+
+    By its id modulo 5, a row tests (0), calibrates (1) or trains; rows without a whole number as id are left
+    out. The calibration is saved as the last stage of the model: its column ``calibrated`` is there for every
+    scoring job that loads it. The mean squared error before and after is printed. Returns ``path, id,
+    positive, part, p_raw, p`` of the rows that did not train.
+    """
+    number = F.when(F.col("id").rlike("^-?[0-9]+$"), _numeric_id())
+    rows = _training(spark, tables_dir).withColumn("rest", F.pmod(number, F.lit(5))).where("rest is not null")
+    rows = materialize(rows, run_dir(spark, "calibrated_probabilities"))
+    model = M.calibrate(M.fit(rows.where("rest > 1")), rows.where("rest = 1"))
+    save_version(model, model_path or model_folder(spark, tables_dir, "calibrated"))
+    judged = M.probabilities(model, rows.where("rest < 2")).select(
+        "path", "id", "positive", F.when(F.col("rest") == 0, "test").otherwise("calibration").alias("part"), "p_raw", "p")
+    errors = judged.where("part = 'test'").agg(*[F.avg((F.col(p) - F.col("positive")) ** 2).alias(p) for p in ("p_raw", "p")]).first()
+    print(f"mean squared error on test rows: {errors['p_raw']} before calibration, {errors['p']} after")
+    return judged
+
+
 def model_export_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The classifier as ``bucket, weight`` rows (bucket -1: intercept), saved as Parquet."""
     weights = M.export_weights(spark, train_sentiment_model(spark, tables_dir))

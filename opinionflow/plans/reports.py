@@ -8,10 +8,12 @@ from pyspark.sql import types as T
 
 from opinionflow.operators import model as M
 from opinionflow.operators import reports as RP
+from opinionflow.operators import reposts
 from opinionflow.operators.corpus import corpus_tokens
-from opinionflow.plans.common import output_dir, table
+from opinionflow.operators.shifts import opinion_shifts
+from opinionflow.plans.common import materialize, materialized_in, output_dir, table
 from opinionflow.plans.corpus import _CORPUS_ROWS_SQL
-from opinionflow.session import join_path
+from opinionflow.session import join_path, new_version
 from opinionflow.sources.store import UniqueTable
 from opinionflow.functions.text import tokenize
 from opinionflow.plans.bucket_sql import stand_in_margins_ctes, token_buckets_ctes, tokens_sql
@@ -51,6 +53,25 @@ def approx_top_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     return RP.top_tokens(_docs(spark, tables_dir), k)
 
 
+def opinion_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule tag, the days on which the share of negative posts changed for good."""
+    return opinion_shifts(table(spark, tables_dir, "tagged_docs"))
+
+
+def repost_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which posts repeat one text with a few words changed?
+
+    ``share/`` gets the share of each class with every group counted once, by its first post. Returns
+    ``id, group_id, n_posts``.
+    """
+    out = output_dir(spark, out_dir, "repost_groups")
+    docs = RP.flatten(table(spark, tables_dir, "tagged_docs"))
+    groups = materialize(reposts.repost_groups(docs, materialized_in(new_version(join_path(out, "work")))), new_version(join_path(out, "groups")))
+    first = docs.join(groups.where("id = group_id").select("id"), "id")
+    RP.share(first).write.parquet(new_version(join_path(out, "share")))
+    return groups
+
+
 def sentiment_driver_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Which words set the negative posts of a day apart from its positive ones?"""
     return RP.driver_terms(_docs(spark, tables_dir), k)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opinionflow.functions import records as R
 from opinionflow.operators import model as M
 from opinionflow.operators import topics as TP
 from opinionflow.plans.bucket_sql import stand_in_margins_ctes
 from opinionflow.plans.common import materialize, output_dir, table
-from opinionflow.schemas import POST, WRAPPED_TOPIC
-from opinionflow.session import join_path, run_dir
-from opinionflow.sources.store import as_documents, document_store, flat_store
+from opinionflow.schemas import POST, SCORED_DOC, WRAPPED_TOPIC
+from opinionflow.session import join_path, new_version, run_dir
+from opinionflow.sources.store import UniqueTable, as_documents, document_store, flat_store
 from opinionflow.sources.write_log import WriteLog
 
 # Instant used by the lag and follow jobs when none is given: the middle of
@@ -20,6 +21,10 @@ from opinionflow.sources.write_log import WriteLog
 DEFAULT_INSTANT = "2026-03-16 00:00:00"
 
 
+MERGED_DOC = T.StructType([T.StructField("id", T.StringType()), T.StructField("run_id", T.LongType()),
+                           T.StructField("batch_id", T.LongType()), *SCORED_DOC.fields])
+
+
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "topic_log")
 
@@ -103,6 +108,22 @@ def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.documents()
 
 
+def store_runs_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the documents of all landed writes into one store that holds each id once, the earliest write winning.
+
+    ``store/`` takes further writes for good, and a run on the same ``out_dir`` adds what is new. Documents
+    without id go to ``rejects/`` with their write. Returns ``id, run_id, batch_id, tweet, prediction, timestamp``.
+    """
+    out = output_dir(spark, out_dir, "store_runs_merge")
+    docs = table(spark, tables_dir, "store_writes").select("written_at", "run_id", "batch_id", F.posexplode("docs").alias("place", "doc"))
+    docs = docs.select("written_at", "run_id", "batch_id", "place", "doc.*")
+    docs.where("id is null").write.parquet(new_version(join_path(out, "rejects")))
+    first = TP.first_arrivals(docs.where("id is not null"), ["written_at", "run_id", "batch_id", "place"])
+    store = UniqueTable(spark, join_path(out, "store"), MERGED_DOC, "id")
+    store.insert_if_absent(first, store.new_run())
+    return store.read()
+
+
 def store_log_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which posts were never stored, and which documents differ from what first arrived?"""
     return TP.store_differences(_log(spark, tables_dir), table(spark, tables_dir, "scored_docs"))
@@ -341,3 +362,12 @@ STORE_COMPACTION_SQL = """
 SELECT run_id, batch_id, written_at, d.id AS id, d.tweet AS tweet, d.prediction AS prediction, d.timestamp AS timestamp
 FROM (SELECT run_id, batch_id, written_at, unnest(docs) AS d FROM store_writes)
 """
+
+STORE_RUNS_MERGE_SQL = """
+WITH docs AS (
+  SELECT run_id, batch_id, written_at, unnest(docs) AS doc, generate_subscripts(docs, 1) AS place FROM store_writes
+)
+SELECT doc.id AS id, run_id, batch_id, doc.tweet AS tweet, doc.prediction AS prediction, doc.timestamp AS timestamp
+FROM docs WHERE doc.id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY doc.id ORDER BY written_at, run_id, batch_id, place) = 1
+"""

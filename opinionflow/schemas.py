@@ -81,6 +81,13 @@ POST = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
+# A scored post with the tags of the rules that it matched.
+TAGGED_DOCS = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("doc", SCORED_DOC),
+])
+
 TABLE_SCHEMAS = {
     "review_pages": REVIEW_PAGES,
     "corpus_files": CORPUS_FILES,
@@ -89,6 +96,7 @@ TABLE_SCHEMAS = {
     "topic_log": TOPIC_LOG,
     "scored_docs": SCORED_DOCS,
     "store_writes": STORE_WRITES,
+    "tagged_docs": TAGGED_DOCS,
 }
 
 RAW_TOPIC = "posts.raw"
