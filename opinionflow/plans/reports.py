@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from opinionflow.operators import model as M
 from opinionflow.operators import reports as RP
-from opinionflow.operators import reposts
+from opinionflow.operators import reposts, trends
 from opinionflow.operators.corpus import corpus_tokens
 from opinionflow.operators.shifts import opinion_shifts
 from opinionflow.plans.common import materialize, materialized_in, output_dir, table
 from opinionflow.plans.corpus import _CORPUS_ROWS_SQL
-from opinionflow.session import join_path, new_version
+from opinionflow.session import checkpoint_dir, join_path, new_version
 from opinionflow.sources.store import UniqueTable
 from opinionflow.functions.text import tokenize
 from opinionflow.plans.bucket_sql import stand_in_margins_ctes, token_buckets_ctes, tokens_sql
@@ -58,6 +58,13 @@ def opinion_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opinion_shifts(table(spark, tables_dir, "tagged_docs"))
 
 
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the words that posts use more than they usually do."""
+    docs = RP.flatten(table(spark, tables_dir, "tagged_docs"))
+    checkpoint_dir(spark)
+    return trends.trending_words(docs)
+
+
 def repost_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which posts repeat one text with a few words changed?
 

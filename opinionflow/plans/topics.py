@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinionflow.functions import records as R
+from opinionflow.operators import load as LD
 from opinionflow.operators import model as M
 from opinionflow.operators import topics as TP
 from opinionflow.plans.bucket_sql import stand_in_margins_ctes
@@ -53,6 +54,22 @@ def approx_distinct_ids_per_hour(spark: SparkSession, tables_dir: str) -> DataFr
     return TP.approx_ids_per_hour(_log(spark, tables_dir))
 
 
+def distinct_posts_any_range(spark: SparkSession, tables_dir: str, ranges: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """How many distinct posts did each topic have in any range of hours?
+
+    One pass over the log writes a sketch per topic and hour to ``hours/``; ``ranges`` (``range_start,
+    range_end``, by default the last 1, 7 and 30 days at each day's end) are answered from these alone.
+    """
+    out = output_dir(spark, out_dir, "distinct_posts_any_range")
+    hours = materialize(LD.hourly_ids(_log(spark, tables_dir)), new_version(join_path(out, "hours")))
+    return LD.ids_in_ranges(hours, LD.trailing_ranges(hours) if ranges is None else ranges)
+
+
+def topic_outage_report(spark: SparkSession, tables_dir: str, gap_s: int = 300) -> DataFrame:
+    """When did a topic partition receive nothing, and was the rest of its topic silent too?"""
+    return LD.outages(_log(spark, tables_dir), gap_s)
+
+
 def approx_ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.ingest_latency_quantiles(_log(spark, tables_dir))
 
@@ -371,3 +388,16 @@ SELECT doc.id AS id, run_id, batch_id, doc.tweet AS tweet, doc.prediction AS pre
 FROM docs WHERE doc.id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY doc.id ORDER BY written_at, run_id, batch_id, place) = 1
 """
+
+TOPIC_OUTAGE_REPORT_SQL = """
+WITH instants AS (SELECT DISTINCT topic, partition, timestamp FROM topic_log),
+neighbours AS (
+  SELECT topic, partition, timestamp AS started_at, lead(timestamp) OVER (PARTITION BY topic, partition ORDER BY timestamp) AS ended_at
+  FROM instants
+)
+SELECT topic, partition, started_at, ended_at,
+       CAST(floor((epoch_us(ended_at) - epoch_us(started_at)) / 1000000) AS BIGINT) AS silent_s,
+       (SELECT count(*) FROM topic_log l WHERE l.topic = n.topic AND l.partition <> n.partition
+          AND l.timestamp > n.started_at AND l.timestamp < n.ended_at) AS n_elsewhere
+FROM neighbours n WHERE epoch_us(ended_at) - epoch_us(started_at) > 300000000
+"""

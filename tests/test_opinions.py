@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import pytest
 
 from opinionflow.operators import reposts
 from opinionflow.operators.reposts import repost_groups
-from opinionflow.plans import model, reports
+from opinionflow.plans import model, reports, topics
 from opinionflow.plans.common import materialized_in
 
 
@@ -136,3 +137,49 @@ def test_calibration_is_the_closest_rising_function(spark, data_root, scratch, c
     from opinionflow.plans.common import sentiment_model
     loaded = sentiment_model(spark, tables, f"{scratch}/model")
     assert "calibrated" in loaded.transform(spark.createDataFrame([("fine",)], "text string")).columns
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trending_words(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    posts = []
+    for (doc,) in spark.read.parquet(os.path.join(tables, "tagged_docs.parquet")).select("doc").collect():
+        time = re.fullmatch(r"(\d{4}-\d\d-\d\d)[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?", doc["timestamp"] or "")
+        if time and doc["tweet"] is not None:
+            hour = int(dt.datetime.fromisoformat(f"{time[1]}T{time[2]}:00+00:00").timestamp()) // 3600
+            posts.append((hour, {w.lower() for w in re.findall(r"[^\W_]+", doc["tweet"])}))
+    got: dict = {}
+    for r in reports.trending_words(spark, tables).collect():
+        got.setdefault(int(r["hour"].replace(tzinfo=dt.UTC).timestamp()) // 3600, []).append((r["rank"], r["word"], r["n_posts"], r["rise"]))
+    hours = sorted({hour for hour, _ in posts})
+    assert set(got) <= set(hours)
+    for hour in hours[::7]:
+        shares: dict = {}
+        for k, life in enumerate((6, 168)):
+            weights = [(2 ** ((h - hour) / life), words) for h, words in posts if h <= hour]
+            total = sum(weight for weight, _ in weights)
+            for weight, words in weights:
+                for word in words:
+                    shares.setdefault(word, [0.0, 0.0])[k] += weight / total
+        rises = sorted((-round(100 * (recent - usual), 6), word) for word, (recent, usual) in shares.items())
+        wanted = [(k + 1, word, sum(h == hour and word in words for h, words in posts), pytest.approx(-rise, abs=2e-6))
+                  for k, (rise, word) in enumerate(rises[:10]) if rise < 0]
+        found = sorted(got.get(hour, []))
+        assert [x[3] for x in found] == [x[3] for x in wanted]
+        assert {x[1] for x in found[:-2]} <= {word for _, word in rises[:12]} and all(
+            n == sum(h == hour and word in words for h, words in posts) for _, word, n, _ in found)
+
+
+def test_distinct_posts_of_ranges(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.01")
+    from opinionflow.operators.topics import record_posts
+    seen: dict = {}
+    for r in record_posts(spark.read.parquet(os.path.join(tables, "topic_log.parquet"))).where("post is not null and id is not null").select(
+            "topic", "id", "record_ts").collect():
+        seen.setdefault(r["topic"], []).append((r["record_ts"], r["id"]))
+    got = topics.distinct_posts_any_range(spark, tables, out_dir=scratch).collect()
+    days = {ts.date() for rows in seen.values() for ts, _ in rows}
+    assert len({(r["range_start"], r["range_end"]) for r in got}) == 3 * ((max(days) - min(days)).days + 1)
+    for r in got:
+        exact = len({i for ts, i in seen[r["topic"]] if r["range_start"] <= ts < r["range_end"]})
+        assert exact and abs(r["n_ids_est"] - exact) <= max(1, exact / 20)
