@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 #: Bounds of the training sample: documents of each language, characters of each document, bytes
 #: of each dictionary.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 400, 1000, 110_000
-SAMPLE_GROUPS = 1000
 LEVEL = 5
 #: Bytes compressed at a time: each part is held against the dictionary, not against the text
 #: before it.
@@ -46,10 +45,15 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     most ``SAMPLE_DOCUMENTS`` documents of each language: of rows with one id, one excerpt counts."""
     key = F.xxhash64("doc_id")
     chosen = labelled.where("lang is not null").select("lang", key.alias("key"), "doc_id").distinct()
-    # First among those of a like hash, so that no task ranks a whole language.
-    for group in (["lang", F.pmod("key", F.lit(SAMPLE_GROUPS))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("key", "doc_id"))
-        chosen = chosen.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS).drop("place")
+    # Half of all hashes begin with a 0, a quarter with two, and so on. Only those with so many that about
+    # as few documents as needed are left get ranked, so that no task ranks a whole language.
+    zeros = 64 - F.length(F.bin("key"))
+    left = F.sum("n").over(Window.partitionBy("lang").orderBy(F.desc("zeros")))
+    counts = chosen.groupBy("lang", zeros.alias("zeros")).agg(F.count(F.lit(1)).alias("n")).withColumn("left", left)
+    least = counts.groupBy("lang").agg(F.coalesce(F.max(F.when(F.col("left") >= SAMPLE_DOCUMENTS, F.col("zeros"))), F.lit(0)).alias("least"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc(zeros), "key", "doc_id"))
+    chosen = (chosen.join(least, "lang").where(zeros >= F.col("least")).drop("least")
+              .withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS).drop("place"))
     excerpts = (labelled.where("text != ''").join(stored(chosen.drop("key"), "language-sample"), ["lang", "doc_id"])
                 .groupBy("lang", key.alias("key"), "doc_id").agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
                 .select("lang", "key", "text"))
