@@ -9,6 +9,7 @@ from opinionflow.functions.records import encode_post
 from opinionflow.operators import feed as FD
 from opinionflow.operators import model as M
 from opinionflow.operators.near_misses import near_misses
+from opinionflow.operators.rule_sets import suggested_sets
 from opinionflow.plans.bucket_sql import stand_in_margins_ctes
 from opinionflow.plans.common import materialize, materialized_in, output_dir, table
 from opinionflow.schemas import RAW_TOPIC
@@ -89,6 +90,14 @@ def rule_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.match_agreement(posts, _rules(spark, tables_dir))
 
 
+def rule_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of words that are common in matching posts and that no keyword rule asks for yet."""
+    work = run_dir(spark, "rule_suggestions")
+    posts = materialize(feed_posts(spark, tables_dir), join_path(work, "feed"))
+    rules = _rules(spark, tables_dir)
+    return suggested_sets(posts, FD.filter_by_active_rules(posts, rules), rules, materialized_in(work))
+
+
 def rule_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts that miss a keyword rule by one misspelled word: what do the rules lose, and which spellings are missing?"""
     return near_misses(feed_posts(spark, tables_dir), _rules(spark, tables_dir), materialized_in(run_dir(spark, "rule_near_misses")))
@@ -289,3 +298,24 @@ SELECT line_no, rule_id, id, word, found,
        line_no NOT IN (SELECT line_no FROM pairs WHERE len(missing) = 0) AS lost
 FROM near WHERE len(found) > 0
 """
+
+RULE_SUGGESTIONS_SQL = """
+WITH """ + _FEED_POSTS_SQL + """,""" + _ACTIVE_MATCHES_SQL + """,
+marked AS (SELECT line_no, words, line_no IN (SELECT line_no FROM matches) AS matching FROM post_words),
+size AS (SELECT greatest(10, count(*) / 50.0) AS least FROM marked WHERE matching),
+held AS (SELECT line_no, matching, unnest(words) AS word FROM marked),
+common AS (
+  SELECT line_no, matching, word FROM held
+  WHERE word IN (SELECT word FROM held WHERE matching GROUP BY word HAVING count(*) >= (SELECT least FROM size))
+),
+word_sets AS (
+  SELECT [a.word, b.word] AS words, a.matching FROM common a JOIN common b ON a.line_no = b.line_no AND a.word < b.word
+  UNION ALL
+  SELECT [a.word, b.word, c.word], a.matching
+  FROM common a JOIN common b ON a.line_no = b.line_no AND a.word < b.word JOIN common c ON b.line_no = c.line_no AND b.word < c.word
+)
+SELECT s.words, count(*) FILTER (WHERE matching) AS n_posts, count(*) FILTER (WHERE NOT matching) AS n_other
+FROM word_sets s GROUP BY s.words
+HAVING count(*) FILTER (WHERE matching) >= (SELECT least FROM size)
+   AND NOT EXISTS (SELECT 1 FROM rules r WHERE len(r.words) > 0 AND list_has_all(s.words, r.words))
+"""
