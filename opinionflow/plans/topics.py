@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinionflow.functions import records as R
+from opinionflow.operators import lag as LG
 from opinionflow.operators import load as LD
 from opinionflow.operators import model as M
 from opinionflow.operators import topics as TP
@@ -38,6 +39,17 @@ def consumer_lag_report(spark: SparkSession, tables_dir: str, instant: str = DEF
     return TP.consumer_lag(_log(spark, tables_dir), instant)
 
 
+def consumer_lag_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records had each consumer group not yet committed, hour by hour?
+
+    Returns ``consumer_group, topic, partition, hour, committed_offset, lag, n_commits, n_resets``.
+    """
+    log, work = _log(spark, tables_dir), run_dir(spark, "consumer_lag_timeline")
+    hours = materialize(LG.commit_hours(table(spark, tables_dir, "consumer_commits"), log), join_path(work, "hours"))
+    counts = materialize(LG.counts_between_positions(log, hours), join_path(work, "counts"))
+    return LG.with_lags(hours, counts).select(*LG.CONSUMER, "hour", "committed_offset", "lag", "n_commits", "n_resets")
+
+
 def post_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.delivery_counts(_log(spark, tables_dir))
 
@@ -219,6 +231,32 @@ SELECT topic, partition,
 FROM topic_log GROUP BY topic, partition
 """
 
+CONSUMER_LAG_TIMELINE_SQL = """
+WITH records AS (
+  SELECT topic, partition, "offset", CAST(date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour FROM topic_log
+),
+commits AS (
+  SELECT *, CAST(date_trunc('hour', committed_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour,
+         committed_offset < lag(committed_offset) OVER (PARTITION BY consumer_group, topic, partition ORDER BY committed_at) AS back
+  FROM consumer_commits
+),
+hours AS (
+  SELECT consumer_group, topic, partition,
+         unnest(generate_series(min(hour), (SELECT max(hour) FROM (SELECT hour FROM records UNION ALL SELECT hour FROM commits)),
+                                INTERVAL 1 HOUR)) AS hour
+  FROM commits GROUP BY consumer_group, topic, partition
+),
+positions AS (
+  SELECT h.consumer_group, h.topic, h.partition, h.hour, arg_max(c.committed_offset, c.committed_at) AS committed_offset,
+         count(*) FILTER (WHERE c.hour = h.hour) AS n_commits, count(*) FILTER (WHERE c.hour = h.hour AND c.back) AS n_resets
+  FROM hours h JOIN commits c ON c.consumer_group = h.consumer_group AND c.topic = h.topic AND c.partition = h.partition AND c.hour <= h.hour
+  GROUP BY ALL
+)
+SELECT p.*, (SELECT count(*) FROM records r WHERE r.topic = p.topic AND r.partition = p.partition
+               AND r.hour <= p.hour AND r."offset" >= p.committed_offset) AS lag
+FROM positions p
+"""
+
 # The post of a record: the value itself on the raw topic, the envelope's
 # string message on the wrapped topic; both must be valid UTF-8 JSON objects.
 _RECORD_POSTS_SQL = """

@@ -88,6 +88,15 @@ TAGGED_DOCS = T.StructType([
     T.StructField("doc", SCORED_DOC),
 ])
 
+# From when on a consumer group reads a topic's partition at an offset.
+CONSUMER_COMMITS = T.StructType([
+    T.StructField("consumer_group", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("committed_offset", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "review_pages": REVIEW_PAGES,
     "corpus_files": CORPUS_FILES,
@@ -97,6 +106,7 @@ TABLE_SCHEMAS = {
     "scored_docs": SCORED_DOCS,
     "store_writes": STORE_WRITES,
     "tagged_docs": TAGGED_DOCS,
+    "consumer_commits": CONSUMER_COMMITS,
 }
 
 RAW_TOPIC = "posts.raw"

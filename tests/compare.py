@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-PROJECT_TABLES = ["review_pages", "corpus_files", "match_rules", "feed_lines", "topic_log", "scored_docs", "store_writes"]
+PROJECT_TABLES = ["review_pages", "corpus_files", "match_rules", "feed_lines", "topic_log", "scored_docs", "store_writes",
+                  "consumer_commits"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
