@@ -43,36 +43,27 @@ def kind(v: Column) -> Column:
 END = "end of value"
 
 
-def only_value(text: Column) -> Column:
-    """Parse text that is exactly one JSON value; null when more follows or it is not valid.
-
-    Spark's parser stops after the first value. Here the text is the first element of an array, and
-    the element after it must be the last, ``END``. The transform names the parsed array, so that it
-    is parsed once.
-    """
-    def first(parsed: Column) -> Column:
-        alone = ((F.try_variant_get(parsed, "$[1]", "string") == END)
-                 & F.try_variant_get(parsed, "$[2]", "variant").isNull())
-        return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
-
-    return F.get(F.transform(F.array(parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))), first), F.lit(0))
-
-
 def as_object(v: Column) -> Column:
     """The value when it is a JSON object, else null."""
-    return F.when(kind(v) == F.lit("OBJECT"), v)
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 # Text that can only parse as a JSON object: '{' after optional white space.
 OBJECT_START = r"^\s*\{"
 
 
-def json_object(text: Column) -> Column:
-    """Parse text and keep it only when it is one JSON object.
+def with_object(df: DataFrame, out: str, text: Column) -> DataFrame:
+    """``df`` with ``out``: what ``text`` holds if it is exactly one JSON object, else null.
 
-    The object test looks at the first character, so the text is parsed once.
+    Spark's parser stops after the first value. So the text is parsed as the first element of an array, and
+    the element after it must be the last, ``END``. The array is a column of its own, so that each text is
+    parsed once, in compiled code. The object test looks at the first character.
     """
-    return F.when(F.regexp_like(text, F.lit(OBJECT_START)), only_value(text))
+    parsed = F.when(F.regexp_like(text, F.lit(OBJECT_START)), parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]'))))
+    alone = ((F.try_variant_get("_parsed", "$[1]", "string") == END)
+             & F.try_variant_get("_parsed", "$[2]", "variant").isNull())
+    return (df.withColumn("_parsed", parsed)
+            .withColumn(out, F.when(alone, F.try_variant_get("_parsed", "$[0]", "variant"))).drop("_parsed"))
 
 
 def member(v: Column, name: str) -> Column:
@@ -89,7 +80,7 @@ def has_value(v: Column, name: str) -> Column:
 def string_member(v: Column, name: str) -> Column:
     """A member's value when it is a JSON string, else null."""
     m = member(v, name)
-    return F.when(kind(m) == F.lit("STRING"), F.try_variant_get(v, f"$.{name}", "string"))
+    return F.when(F.schema_of_variant(m) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
 
 
 def text_member(v: Column, name: str) -> Column:
@@ -120,10 +111,10 @@ def with_record_post(df: DataFrame, topic: str = "topic", value: str = "value",
     instead of repeating the parse.
     """
     text = payload_text(F.col(value))
-    staged = df.withColumn("_env", F.when(F.is_valid_utf8(text), json_object(text)))
+    staged = with_object(df, "_env", F.when(F.is_valid_utf8(text), text))
     staged = staged.withColumn("_msg", F.when(F.col(topic) == F.lit(WRAPPED_TOPIC),
                                               string_member(F.col("_env"), "message")))
-    staged = staged.withColumn("_inner", json_object(F.col("_msg")))
+    staged = with_object(staged, "_inner", F.col("_msg"))
     post = (F.when(F.col(topic) == F.lit(RAW_TOPIC), F.col("_env"))
             .when(F.col(topic) == F.lit(WRAPPED_TOPIC), F.col("_inner")))
     return staged.withColumn(out, post).drop("_env", "_msg", "_inner")

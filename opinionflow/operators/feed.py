@@ -45,7 +45,7 @@ def classify(lines: DataFrame) -> DataFrame:
     no_text (missing or null), else ok. The line is parsed once; ``id`` and
     ``text`` are read as strings (a number id becomes its digits).
     """
-    staged = lines.withColumn("_obj", R.json_object(F.col("line")))
+    staged = R.with_object(lines, "_obj", F.col("line"))
     staged = staged.withColumn("_data", R.as_object(R.member(F.col("_obj"), "data")))
     data = F.col("_data")
     status = (F.when(F.regexp_like(F.col("line"), F.lit(KEEPALIVE_PATTERN)), F.lit("keepalive"))
@@ -217,7 +217,7 @@ def reported_posts(lines: DataFrame) -> DataFrame:
     ``matching_rules`` as strings. Lines without that list, or without a post's
     id and text, are left out.
     """
-    staged = lines_once(lines).withColumn("_obj", R.json_object(F.col("line")))
+    staged = R.with_object(lines_once(lines), "_obj", F.col("line"))
     data = R.as_object(R.member(F.col("_obj"), "data"))
     entries = F.try_variant_get(F.col("_obj"), "$.matching_rules", "array<variant>")
     ids = F.transform(entries, lambda entry: F.try_variant_get(entry, "$.id", "string"))

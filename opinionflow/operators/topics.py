@@ -71,9 +71,9 @@ def checked_wrapped(log: DataFrame) -> DataFrame:
     """
     w = log.where(F.col("topic") == WRAPPED_TOPIC)
     text = R.payload_text(F.col("value"))
-    staged = w.withColumn("_env", F.when(F.is_valid_utf8(text), R.json_object(text)))
+    staged = R.with_object(w, "_env", F.when(F.is_valid_utf8(text), text))
     staged = staged.withColumn("_msg_kind", R.kind(R.member(F.col("_env"), "message")))
-    staged = staged.withColumn("_post", R.json_object(R.string_member(F.col("_env"), "message")))
+    staged = R.with_object(staged, "_post", R.string_member(F.col("_env"), "message"))
     post = F.col("_post")
     status = (F.when(F.col("value").isNull(), F.lit("tombstone"))
               .when(~R.is_utf8(F.col("value")), F.lit("not_utf8"))

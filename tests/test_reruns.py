@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from opinionflow.functions.records import json_object
+from opinionflow.functions.records import with_object
 from opinionflow.plans import model, reviews, topics
 from opinionflow.plans.common import sentiment_model
 from opinionflow.schemas import TOPIC_LOG
@@ -89,8 +89,8 @@ def test_a_second_build_replaces_the_corpus(spark, sf0001, scratch):
 
 @pytest.mark.parametrize("text", ['{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}] junk', '[{"a": 1}]', "junk"])
 def test_text_after_a_json_value_is_not_ignored(spark, text):
-    df = spark.createDataFrame([(text,), (' {"a": 1} ',)], "t string").select(json_object(F.col("t")).isNotNull().alias("ok"))
-    assert [r["ok"] for r in df.collect()] == [False, True]
+    df = spark.createDataFrame([(text,), (' {"a": 1} ',)], "t string")
+    assert [r["value"] is not None for r in with_object(df, "value", F.col("t")).collect()] == [False, True]
 
 
 def test_a_corpus_body_is_exactly_one_array(spark):
