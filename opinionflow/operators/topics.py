@@ -91,6 +91,23 @@ def checked_wrapped(log: DataFrame) -> DataFrame:
     return fields.withColumn("ts_ok", ts_ok & (F.col("status") == F.lit("ok")))
 
 
+def records_to_store(log: DataFrame, had: DataFrame | None = None) -> DataFrame:
+    """The records of the wrapped topic that a store of first arrivals needs, with the columns of a log.
+
+    These are the first with each post id, and all that can't be read, so that they can be rejected. Those
+    with a post id or place that ``had`` (earlier such records) has are left out. Their order no longer matters.
+    """
+    def named(records: DataFrame) -> DataFrame:
+        name = F.when(F.col("status") == "ok", F.concat(F.lit("post "), "id")).otherwise(F.concat_ws(":", "partition", "offset"))
+        return checked_wrapped(records).withColumn("id", name).select("id", "value", "partition", "offset", "record_ts")
+
+    first = first_arrivals(named(log))
+    if had is not None:
+        first = first.join(named(had).select("id"), "id", "left_anti")
+    return first.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(WRAPPED_TOPIC).alias("topic"), "partition", "offset",
+                        F.col("record_ts").alias("timestamp"))
+
+
 def validate_wrapped(log: DataFrame) -> DataFrame:
     """Status of each wrapped-topic record and whether its post time parses."""
     return checked_wrapped(log).select("partition", "offset", "value", "status", "ts_ok")

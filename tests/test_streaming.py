@@ -141,3 +141,22 @@ def test_scoring_stream_keeps_a_preview_of_each_batch(spark, sf0001, scratch):
     preview = spark.read.parquet(os.path.join(out, "preview"))
     per_batch = {r["batch_id"]: r["n"] for r in preview.groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
     assert per_batch and all(n == 5 for n in per_batch.values())
+
+
+def test_a_store_stream_gets_each_post_once_and_every_bad_record(spark, sf0001, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    log = spark.read.parquet(os.path.join(sf0001, "topic_log.parquet")).cache()
+    for name in ("scored_docs", "corpus_files"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    middle = log.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    for part in (F.unix_micros("timestamp") <= middle, F.unix_micros("timestamp") > middle):  # the second half lands later
+        log.where(part).coalesce(1).write.mode("append").parquet(os.path.join(tables, "topic_log.parquet"))
+        store = scoring.run_scoring_stream(spark, tables, out)
+    checked = topics.scored_topic_validate(spark, sf0001).cache()
+    bad = checked.where("status != 'ok'").select("partition", "offset", "status")
+    assert rows_of(spark.read.parquet(os.path.join(out, "rejects")), bad.columns) == rows_of(bad, bad.columns) != []
+    first = topics.first_wins_dedup(spark, sf0001)
+    assert spark.read.parquet(os.path.join(out, "replay")).count() == first.count() + bad.count() < checked.count()
+    new = first.join(log.sparkSession.read.parquet(os.path.join(tables, "scored_docs.parquet")), "id", "left_anti")
+    stored = store.read().select("id", F.col("doc.tweet").alias("text"), F.col("doc.timestamp").alias("timestamp"))
+    assert new.select("id", "text", "timestamp").exceptAll(stored).count() == 0
