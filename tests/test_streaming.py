@@ -160,3 +160,14 @@ def test_a_store_stream_gets_each_post_once_and_every_bad_record(spark, sf0001,
     new = first.join(log.sparkSession.read.parquet(os.path.join(tables, "scored_docs.parquet")), "id", "left_anti")
     stored = store.read().select("id", F.col("doc.tweet").alias("text"), F.col("doc.timestamp").alias("timestamp"))
     assert new.select("id", "text", "timestamp").exceptAll(stored).count() == 0
+
+
+def test_micro_batches_run_at_the_same_time_and_keep_the_order_of_arrival(spark, sf0001, scratch):
+    rows = stream_topics.bounded_microbatch_scoring(spark, sf0001, cap=20, out_dir=scratch).toPandas()
+    log = spark.read.parquet(os.path.join(sf0001, "topic_log.parquet")).where("topic = 'posts.wrapped'")
+    assert len(rows) == log.count() and not rows.duplicated(["partition", "offset"]).any()
+    assert rows.groupby("batch_id").size().max() <= 20 and set(rows["batch_id"]) == set(range(rows["batch_id"].max() + 1))
+    assert all(part.sort_values("offset")["batch_id"].is_monotonic_increasing for _, part in rows.groupby("partition"))
+    assert len(os.listdir(os.path.join(scratch, "checkpoint"))) > 1  # several streams
+    # Running it again on the same log adds no batch.
+    assert stream_topics.bounded_microbatch_scoring(spark, sf0001, cap=20, out_dir=scratch).count() == len(rows)
