@@ -171,3 +171,10 @@ def test_micro_batches_run_at_the_same_time_and_keep_the_order_of_arrival(spark,
     assert len(os.listdir(os.path.join(scratch, "checkpoint"))) > 1  # several streams
     # Running it again on the same log adds no batch.
     assert stream_topics.bounded_microbatch_scoring(spark, sf0001, cap=20, out_dir=scratch).count() == len(rows)
+
+
+def test_store_streams_write_at_the_same_time(spark, sf0001, scratch):
+    posts = scoring.stream_unique_posts(spark, sf0001, cap=10, out_dir=scratch)
+    assert posts.count() == posts.select("id").distinct().count() == topics.first_wins_dedup(spark, sf0001).count()
+    runs = {name.partition("=")[2].split("_")[0] for name in os.listdir(os.path.join(scratch, "posts")) if name.startswith("writes=")}
+    assert len(runs) > 1
