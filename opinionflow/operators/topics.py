@@ -113,6 +113,11 @@ def validate_wrapped(log: DataFrame) -> DataFrame:
     return checked_wrapped(log).select("partition", "offset", "value", "status", "ts_ok")
 
 
+def wrapped_rejects(log: DataFrame) -> DataFrame:
+    """Wrapped-topic records that can't be scored, with the reason: ``partition, offset, value, status``."""
+    return R.where_parsed(checked_wrapped(log).select("partition", "offset", "value", "status"), F.col("status") != "ok")
+
+
 def partition_summary(log: DataFrame) -> DataFrame:
     """Counts, offset range and gaps, unkeyed records, tombstones, time range."""
     agg = log.groupBy("topic", "partition").agg(

@@ -140,9 +140,7 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None
      .write.mode("errorifexists").parquet(join_path(out, "rejects", "relay")))
     append_log(TP.envelope_records(raw), join_path(out, "wrapped"))
     wrapped = read_log(spark, join_path(out, "wrapped"))
-    checked = TP.validate_wrapped(wrapped)  # reads the small relayed log; no source rescan
-    (checked.where(F.col("status") != "ok").select("partition", "offset", "value", "status")
-     .write.mode("errorifexists").parquet(join_path(out, "rejects", "wrapped")))
+    TP.wrapped_rejects(wrapped).write.mode("errorifexists").parquet(join_path(out, "rejects", "wrapped"))
     first = TP.first_arrivals(TP.wrapped_posts(wrapped), ["partition", "offset"])
     model = sentiment_model(spark, tables_dir, model_path)
     store = document_store(spark, join_path(out, "store"), base=table(spark, tables_dir, "scored_docs"))

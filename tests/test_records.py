@@ -85,3 +85,14 @@ def test_feed_line_status(spark):
     got = [r["s"] for r in FD.classify(df).select("n", F.col("status").alias("s")).orderBy("n").collect()]
     assert got == ["keepalive", "keepalive", "keepalive", "bad_json", "bad_json", "no_data", "no_data",
                    "no_id", "no_id", "no_text", "no_text", "ok", "ok"]
+
+
+def test_rejects_of_the_wrapped_topic_parse_each_record_once(spark, scratch):
+    """Values are made up for the test, two of them broken on purpose."""
+    log_df(spark, ['{"message": "{\\"id\\": 1, \\"text\\": \\"a\\"}"}', "{", '{"message": 5}']).write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    bad = TP.wrapped_rejects(log)
+    assert {(r["offset"], r["status"]) for r in bad.collect()} == {(1, "bad_json"), (2, "no_message")}
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    once = TP.checked_wrapped(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("parseJson") <= once.count("parseJson")
