@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from opinionflow.operators import topics as TP
 from opinionflow.schemas import SCORED_DOCS, TOPIC_LOG
+from opinionflow.session import folder_names
 from opinionflow.sources import store as store_module
-from opinionflow.sources.store import as_documents, document_store, flat_store
+from opinionflow.sources.store import UniqueTable, as_documents, document_store, flat_store
+from opinionflow.streaming.scoring import UNIQUE_POSTS
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -132,3 +134,17 @@ def test_an_unfinished_merge_changes_nothing(spark, scratch, monkeypatch):
     assert sorted(r["id"] for r in store.read().collect()) == ["p0", "p1"]
     store.insert_if_absent(rows[2], 2, small=True)
     assert sorted(r["id"] for r in store.read().collect()) == ["p0", "p1", "p2"]
+
+
+def test_side_by_side_writers_list_the_store_once(spark, scratch, monkeypatch):
+    store = UniqueTable(spark, f"{scratch}/store", UNIQUE_POSTS, "id")
+    listed = []
+    monkeypatch.setattr(store_module, "folder_names", lambda *args: listed.append(args) or folder_names(*args))
+    writers = store.side_by_side(f"{scratch}/checkpoint", 2)
+    for k in range(20):
+        for lane, (seen, run) in enumerate(writers):
+            # The second write of each pair repeats an id of the first.
+            rows = [(f"{lane}-{n}", f"text {k}", None, 0, k) for n in (k // 2, k + 100)]
+            seen.insert_if_absent(spark.createDataFrame(rows, UNIQUE_POSTS), run + k, small=True)
+    assert len(listed) == len(writers)
+    assert sorted(r["id"] for r in store.read().collect()) == sorted(f"{lane}-{n}" for lane in (0, 1) for n in [*range(10), *range(100, 120)])
