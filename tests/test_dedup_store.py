@@ -148,3 +148,11 @@ def test_side_by_side_writers_list_the_store_once(spark, scratch, monkeypatch):
             seen.insert_if_absent(spark.createDataFrame(rows, UNIQUE_POSTS), run + k, small=True)
     assert len(listed) == len(writers)
     assert sorted(r["id"] for r in store.read().collect()) == sorted(f"{lane}-{n}" for lane in (0, 1) for n in [*range(10), *range(100, 120)])
+
+
+def test_a_small_write_takes_little_room(spark, scratch):
+    store = document_store(spark, f"{scratch}/store")
+    for k in range(2):
+        store.insert_if_absent(spark.createDataFrame([(f"p{k}", ("text", 1.0, None))], SCORED_DOCS), k, small=True)
+    files = list(pathlib.Path(scratch, "store").rglob("*.parquet"))
+    assert len(files) == 2 and sum(f.stat().st_size for f in files) < 20_000
