@@ -1,10 +1,12 @@
 """Classifiers of many groups of rows, all fitted at the same time.
 
 Each group has a logistic regression of its own: hashed term counts, standardised within the group,
-an L2 penalty and an intercept. L-BFGS fits them all together. Weights and gradients are rows by
-(group, bucket), and the sums over reviews are grouped by these, so a large group is spread over many
-tasks and a small one costs little. Only a group's weights, which are no more than there are buckets,
-ever meet in one task, where their next direction is computed.
+an L2 penalty and an intercept, fitted by L-BFGS. The term counts of a group of bounded size meet in one
+task, which takes all steps there, so they are moved once, however many steps there are.
+
+Larger groups are fitted together, each spread over many tasks. Their weights and gradients are rows by
+(group, bucket), and the sums over reviews are grouped by these. Only a group's weights, which are no more
+than there are buckets, ever meet in one task, where their next direction is computed.
 
 Along a direction, a review's margin is a straight line. One pass over the margins therefore tries all
 step lengths for all groups, and the number of Spark jobs depends on the number of steps alone.
@@ -16,41 +18,117 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinionflow.functions.text import sparse_entries, term_counts, tokenize
+from opinionflow.functions.text import term_counts, tokenize
 from opinionflow.operators.model import INTERCEPT_BUCKET, MAX_ITER, REG_PARAM
 
 #: Step lengths in the order in which they are preferred, in units of the first.
 STEPS = [1.5 ** k for k in range(8)] + [0.5 ** k for k in range(1, 11)]
 #: A step is right if it lowers the loss by this share of what the slope promises, and leaves at most this share of the slope.
 DECREASE, FLATTER = 1e-4, 0.9
-
-
-def _features(rows: DataFrame) -> DataFrame:
-    """``group, row, bucket, n`` for each bucket in each row's text."""
-    counted = term_counts(tokenize(rows.select("group", "row", "text"), "text", "tokens"), "tokens", "features")
-    return counted.select("group", "row", F.inline(sparse_entries(F.col("features"))))
+#: Buckets that count as varying within a group have a spread above this.
+LEAST_SPREAD = 1e-9
+#: Most term counts of a group that one task fits alone, which bounds the memory that this takes.
+MOST_IN_A_TASK = 2_000_000
+
+
+def _term_counts(rows: DataFrame) -> DataFrame:
+    """``group, row, positive, buckets, n``: the buckets in each row's text and the count of each."""
+    counted = term_counts(tokenize(rows.select("group", "row", "positive", "text"), "text", "tokens"), "tokens", "features")
+    vector = F.unwrap_udt("features")
+    return counted.select("group", "row", F.col("positive").cast("double").alias("positive"), vector["indices"].alias("buckets"), vector["values"].alias("n"))
+
+
+def _next_way(slope: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, float]:
+    """The next direction by the two loops of L-BFGS, and the length to try first. ``history`` holds each
+    earlier step and the turn of the slope along it."""
+    pairs = [(s, y) for s, y in history if s @ y > 0]
+    found, shares = slope.copy(), []
+    for s, y in reversed(pairs):
+        shares.append(s @ found / (s @ y))
+        found -= shares[-1] * y
+    if pairs:
+        found *= pairs[-1][0] @ pairs[-1][1] / (pairs[-1][1] @ pairs[-1][1])
+    for (s, y), share in zip(pairs, reversed(shares), strict=True):
+        found += (share - y @ found / (s @ y)) * s
+    length = np.sqrt(found @ found)
+    return -found, 1.0 if history else 1 / length if length else 0.0
+
+
+def _fit_group(max_iter: int, reg_param: float) -> Callable[[pa.Table], pa.Table]:
+    """Fit one group from its term counts: ``group, row, bucket, value``, the margin of each row and the weight of each bucket.
+    Nothing if its rows are all of one class."""
+
+    def fit(texts: pa.Table) -> pa.Table:
+        size, positive = texts.num_rows, texts["positive"].to_numpy()
+        if positive.min() == positive.max():
+            nothing = texts.select(["group", "row"]).slice(0, 0)
+            return nothing.append_column("bucket", pa.array([], pa.int32())).append_column("value", pa.array([], pa.float64()))
+        row = np.repeat(np.arange(size), pc.list_value_length(texts["buckets"]).to_numpy())
+        buckets, column = np.unique(pc.list_flatten(texts["buckets"]).to_numpy(), return_inverse=True)
+        n = pc.list_flatten(texts["n"]).to_numpy()
+        mean = np.bincount(column, n) / size
+        spread = np.sqrt(np.maximum(np.bincount(column, n * n) - size * mean * mean, 0.0) / (size - 1))
+        spread[spread <= LEAST_SPREAD] = np.inf  # counts that never differ weigh nothing
+        x, centre = n / spread[column], mean / spread
+
+        def moves(way: np.ndarray) -> np.ndarray:
+            return np.bincount(row, x * way[column], size) + (way[-1] - way[:-1] @ centre)
+
+        def slopes(margins: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            error = np.exp(-np.logaddexp(0.0, -margins)) - positive
+            pull = np.bincount(column, x * error[row], len(buckets)) - centre * error.sum()
+            return np.append(pull, error.sum()) / size + penalty * weights
+
+        def loss(margins: np.ndarray, weights: np.ndarray) -> float:
+            return (np.logaddexp(0.0, margins) - margins * positive).mean() + penalty * weights @ weights / 2
+
+        # The intercept comes last and has no penalty.
+        penalty = np.append(np.full(len(buckets), reg_param), 0.0)
+        weights = np.append(np.zeros(len(buckets)), np.log(positive.mean() / (1 - positive.mean())))
+        margins = np.full(size, weights[-1])
+        slope, history = slopes(margins, weights), []
+        for _ in range(max_iter):
+            way, first = _next_way(slope, history)
+            move, descent, now = moves(way), way @ slope, loss(margins, weights)
+            lower, length = [], 0.0
+            for t in (first * step for step in STEPS):
+                there, held = margins + t * move, weights + t * way
+                lost = loss(there, held)
+                if lost <= now + DECREASE * t * descent:
+                    lower.append((lost, t))
+                    error = np.exp(-np.logaddexp(0.0, -there)) - positive
+                    if abs(error @ move / size + penalty * held @ way) <= FLATTER * abs(descent):
+                        length = t
+                        break
+            else:
+                length = min(lower)[1] if lower else 0.0
+            margins, weights, before = margins + length * move, weights + length * way, slope
+            slope = slopes(margins, weights)
+            history.append((length * way, slope - before))
+
+        varied = np.isfinite(spread)
+        value = np.concatenate([margins, (weights[:-1] / spread)[varied], [weights[-1] - weights[:-1] @ centre]])
+        weighed = pa.array(np.append(buckets[varied], INTERCEPT_BUCKET), pa.int32())
+        return pa.table({
+            "group": pa.repeat(texts["group"][0], len(value)),
+            "row": pa.concat_arrays([texts["row"].combine_chunks(), pa.nulls(len(weighed), texts["row"].type)]),
+            "bucket": pa.concat_arrays([pa.nulls(size, pa.int32()), weighed]),
+            "value": value})
+
+    return fit
 
 
 def _direction(history: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The next direction of one group by the two loops of L-BFGS, from ``history`` earlier steps."""
+    """The next direction of one group, from ``history`` earlier steps."""
 
     def direction(weights: pd.DataFrame) -> pd.DataFrame:
-        slope = weights["slope"].to_numpy()
-        pairs = [(weights[f"step{k}"].to_numpy(), weights[f"turn{k}"].to_numpy()) for k in range(history)]
-        pairs = [(s, y) for s, y in pairs if s @ y > 0]
-        found, shares = slope.copy(), []
-        for s, y in reversed(pairs):
-            shares.append(s @ found / (s @ y))
-            found -= shares[-1] * y
-        if pairs:
-            found *= pairs[-1][0] @ pairs[-1][1] / (pairs[-1][1] @ pairs[-1][1])
-        for (s, y), share in zip(pairs, reversed(shares), strict=True):
-            found += (share - y @ found / (s @ y)) * s
-        length = np.sqrt(found @ found)
-        return weights.assign(way=-found, first=1.0 if history else 1 / length if length else 0.0)
+        way, first = _next_way(weights["slope"].to_numpy(), [(weights[f"step{k}"].to_numpy(), weights[f"turn{k}"].to_numpy()) for k in range(history)])
+        return weights.assign(way=way, first=first)
 
     return direction
 
@@ -65,27 +143,46 @@ def _chosen_step(loss: Column, slope: Column, tried: list[tuple[Column, Column,
 
 
 def fit_groups(rows: DataFrame, stored: Callable[[DataFrame, str], DataFrame], max_iter: int = MAX_ITER,
-               reg_param: float = REG_PARAM) -> tuple[DataFrame, DataFrame]:
+               reg_param: float = REG_PARAM, most_in_a_task: int = MOST_IN_A_TASK) -> tuple[DataFrame, DataFrame]:
     """Fit a classifier to each group of ``rows`` (``group, row, text, positive``).
 
-    ``row`` is a number of its own for each row; every group needs rows of both classes. ``stored`` writes
-    a table under a name and reads it back. Returns ``row, margin`` of all rows (positive above 0), and the
-    weights ``group, bucket, weight`` on plain term counts, with the intercept at bucket -1.
+    ``row`` is a number of its own for each row. ``stored`` writes a table under a name and reads it back.
+    Groups with more than ``most_in_a_task`` term counts are spread over many tasks. Returns ``row, margin``
+    of the rows (positive above 0), and the weights ``group, bucket, weight`` on plain term counts, with the
+    intercept at bucket -1. Groups whose rows are all of one class have neither.
     """
+    texts = stored(_term_counts(rows), "texts")
+    sizes = texts.groupBy("group").agg(F.sum(F.size("buckets")).alias("terms"), (F.min("positive") < F.max("positive")).alias("differ"))
+    large = stored(sizes.where(F.col("terms") > most_in_a_task), "large")
+    schema = texts.select("group", "row", F.lit(0).alias("bucket"), F.lit(0.0).alias("value")).schema
+    for field in schema:
+        field.nullable = True
+    fitted = stored(texts.join(F.broadcast(large), "group", "left_anti").groupBy("group").applyInArrow(_fit_group(max_iter, reg_param), schema), "fitted")
+    margins = fitted.where("row is not null").select("row", F.col("value").alias("margin"))
+    weights = fitted.where("bucket is not null").select("group", "bucket", F.col("value").alias("weight"))
+    large = large.where("differ")
+    if large.isEmpty():
+        return margins, weights
+    more_margins, more_weights = _fit_large_groups(texts.join(F.broadcast(large), "group", "left_semi"), stored, max_iter, reg_param)
+    return margins.unionByName(more_margins), weights.unionByName(more_weights)
+
+
+def _fit_large_groups(rows: DataFrame, stored: Callable[[DataFrame, str], DataFrame], max_iter: int, reg_param: float) -> tuple[DataFrame, DataFrame]:
+    """:func:`fit_groups` for groups of any size with rows of both classes, from their :func:`_term_counts`."""
     sizes = rows.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.avg("positive").alias("share"))
     sizes = stored(sizes, "sizes")
-    counts = stored(_features(rows), "counts")
+    counts = rows.select("group", "row", F.inline(F.arrays_zip(F.col("buckets").alias("bucket"), "n")))
     mean, squares = F.col("total") / F.col("size"), F.col("squares")
     spread = F.sqrt(F.greatest(squares - F.col("size") * mean * mean, F.lit(0.0)) / (F.col("size") - 1))
     scales = (counts.groupBy("group", "bucket").agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-              .join(sizes, "group").select("group", "bucket", spread.alias("spread"), (mean / spread).alias("centre")).where("spread > 1e-9"))
+              .join(sizes, "group").select("group", "bucket", spread.alias("spread"), (mean / spread).alias("centre")).where(F.col("spread") > LEAST_SPREAD))
     scales = stored(scales, "scales")
     ones = rows.select("group", "row", F.lit(INTERCEPT_BUCKET).alias("bucket"), F.lit(1.0).alias("x"))
     entries = stored(counts.join(scales, ["group", "bucket"]).select("group", "row", "bucket", (F.col("n") / F.col("spread")).alias("x"))
                      .unionByName(ones), "entries")
 
     odds = F.log(F.col("share") / (1 - F.col("share")))
-    margins = stored(rows.join(sizes, "group").select("group", "row", F.col("positive").cast("double").alias("positive"), odds.alias("margin")), "margins-0")
+    margins = stored(rows.join(sizes, "group").select("group", "row", "positive", odds.alias("margin")), "margins-0")
     penalty = F.when(F.col("bucket") != INTERCEPT_BUCKET, reg_param).otherwise(0.0)
 
     def slopes(margins: DataFrame) -> DataFrame:
